@@ -41,3 +41,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the whole upstream plan."""
     workspace(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the Python code of ``module_name`` with each task (pickled by value), so executors
+    need not have this package installed to run its Arrow-batched functions."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
