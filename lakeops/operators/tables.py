@@ -111,3 +111,49 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         row = df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def cascade_delete(tables: dict[str, DataFrame], chosen: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete the chosen connections (``chosen`` has ``id``) with their samples, statements,
+    transactions and the fixes of removed statements; null the database references held by alerts
+    and deadlock events and the transaction references of events whose transaction went. Returns
+    the new tables and a report of rows before, after and nulled per table."""
+    ids = chosen.select(F.col("id").alias("_gone")).distinct()
+    new: dict[str, DataFrame] = {}
+    nulled: dict[str, DataFrame] = {}
+    new["db_connections"] = tables["db_connections"].join(ids, F.col("id") == F.col("_gone"), "left_anti")
+    for name in ("health_counters", "query_log", "tx_log"):
+        new[name] = tables[name].join(ids, F.col("db_id") == F.col("_gone"), "left_anti")
+    removed_q = tables["query_log"].join(ids, F.col("db_id") == F.col("_gone"), "left_semi").select(F.col("id").alias("_q"))
+    new["query_fixes"] = tables["query_fixes"].join(removed_q, F.col("query_log_id") == F.col("_q"), "left_anti")
+    removed_tx = tables["tx_log"].join(ids, F.col("db_id") == F.col("_gone"), "left_semi").select(F.col("id").alias("_tx"))
+    al = tables["alert_log"].join(ids, F.col("db_id") == F.col("_gone"), "left")
+    new["alert_log"] = al.withColumn("db_id", F.when(F.col("_gone").isNull(), F.col("db_id"))).drop("_gone")
+    nulled["alert_log"] = al.filter(F.col("_gone").isNotNull())
+    de = (
+        tables["deadlock_events"]
+        .join(ids, F.col("db_id") == F.col("_gone"), "left")
+        .join(removed_tx, F.col("tx_log_id") == F.col("_tx"), "left")
+    )
+    hit = F.col("_gone").isNotNull() | F.col("_tx").isNotNull()
+    new["deadlock_events"] = de.select(
+        *[
+            F.when(F.col("_gone").isNull(), F.col("db_id")).alias("db_id") if c == "db_id"
+            else F.when(F.col("_tx").isNull(), F.col("tx_log_id")).alias("tx_log_id") if c == "tx_log_id"
+            else F.col(c)
+            for c in tables["deadlock_events"].columns
+        ]
+    )
+    nulled["deadlock_events"] = de.filter(hit)
+    report = None
+    for name, before in tables.items():
+        after = new.get(name, before)
+        n_null = nulled[name].agg(F.count(F.lit(1)).alias("anuladas")) if name in nulled else before.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("anuladas"))
+        row = (
+            before.agg(F.count(F.lit(1)).alias("filas_antes"))
+            .crossJoin(after.agg(F.count(F.lit(1)).alias("filas_despues")))
+            .crossJoin(n_null)
+            .select(F.lit(name).alias("tabla"), "filas_antes", "filas_despues", "anuladas")
+        )
+        report = row if report is None else report.unionByName(row)
+    return new, report

@@ -274,3 +274,55 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit({n: read_table(spark, data_dir, n) for n in (
         "db_connections", "query_log", "query_fixes", "tx_log", "deadlock_events", "backup_history", "alert_log")})
 
+
+
+def partial_backup_to(spark: SparkSession, changes: DataFrame, history: DataFrame, kind: str, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """DIFF or INC backup: copy the whole of every dirty table (the changed rows that make up the
+    table, per database) below ``folder`` and append one history row per database, also when
+    nothing is dirty. Returns the per-database plan."""
+    dirty = backups.dirty_tables(changes, history)
+    databases = dirty.select("db_id").unionByName(history.select("db_id"))
+    plan = backups.partial_backup_plan(dirty, databases, kind)
+    flag = "touched_since_full" if kind == "DIFF" else "touched_since_any"
+    picked = dirty.filter(F.col(flag)).select("db_id", "table_name")
+    changes.join(picked, ["db_id", "table_name"], "left_semi").write.mode("overwrite").partitionBy("db_id", "table_name").parquet(f"{folder}/copies")
+    write_layer(plan, f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    base = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    from lakeops.operators.ordering import dense_row_index
+
+    rows = dense_row_index(plan, "db_id", ["db_id"], out="_n").crossJoin(F.broadcast(base)).select(
+        (F.col("_base") + F.col("_n")).alias("id"),
+        "db_id",
+        "kind",
+        F.lit(0).cast("decimal(14,4)").alias("size_mb"),
+        F.lit(0).cast("decimal(14,4)").alias("duration_sec"),
+        F.lit(as_of).cast("timestamp").alias("restore_point"),
+        F.lit(f"{folder}/copies").alias("local_path"),
+        F.col("tablas").alias("included_tables"),
+        F.lit(as_of).cast("timestamp").alias("created_at"),
+        F.lit(False).alias("purged"),
+    )
+    rows.write.mode("append").parquet(f"{folder}/backup_history")
+    return plan
+
+
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: list[str], ts: str, created: str) -> DataFrame:
+    """Merge a batch into the versioned table at ``path``: the batch's latest row per key is
+    inserted or replaces the stored attributes (first-load time kept); the result becomes the
+    table's next version and is returned with the operation per key."""
+    from lakeops.operators.tables import latest_row_per_key, upsert_by_key
+    from lakeops.sources import versioned
+
+    target = versioned.snapshot_as_of(spark, path)
+    source = latest_row_per_key(batch, key, ts)
+    merged = upsert_by_key(target.drop("op") if "op" in target.columns else target, source, key, ts, created)
+    versioned.write_version(merged, path, operation="MERGE")
+    return versioned.snapshot_as_of(spark, path)
+
+
+def round_robin_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders (by key) dealt to customers (by key) in turn."""
+    from lakeops.operators.trips import round_robin_assign as deal
+
+    return deal(read_table(spark, data_dir, "orders"), "o_orderkey", read_table(spark, data_dir, "customer"), "c_custkey")
