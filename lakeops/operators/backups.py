@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.timefns import in_window, seconds_between, ts_lit
 
-UNPURGED = ~F.col("purged").eqNullSafe(True)
+def _unpurged() -> Column:
+    return ~F.col("purged").eqNullSafe(True)
 
 
 def _has_local() -> Column:
@@ -25,7 +26,7 @@ def _has_remote() -> Column:
 
 
 def _usable_full() -> Column:
-    return (F.col("kind") == "FULL") & UNPURGED & _has_local()
+    return (F.col("kind") == "FULL") & _unpurged() & _has_local()
 
 
 def _order() -> Window:
@@ -39,7 +40,7 @@ def table_names(included) -> Column:
 
 def backup_catalog(history: DataFrame) -> DataFrame:
     """Unpurged backups with an uploaded flag and empty notes for null."""
-    return history.filter(UNPURGED).select(
+    return history.filter(_unpurged()).select(
         "id", "db_id", "kind", "size_mb", "created_at", _has_remote().alias("subido_nube"), F.coalesce("notes", F.lit("")).alias("notes")
     )
 
@@ -51,7 +52,7 @@ def backup_rpo_gap(history: DataFrame, target_sec: float = 900) -> DataFrame:
     last_full_ts = F.last(F.when(_usable_full(), F.col("created_at")), ignorenulls=True).over(before)
     staged = history.select("id", "db_id", "kind", "created_at", "purged", last_full_ts.alias("_full_ts"))
     gap = F.when(F.col("_full_ts").isNotNull(), F.greatest(F.lit(0.0), seconds_between(F.col("_full_ts"), F.col("created_at"))))
-    return staged.filter(UNPURGED).select(
+    return staged.filter(_unpurged()).select(
         "id",
         "db_id",
         "kind",
@@ -66,7 +67,7 @@ def backup_lineage(history: DataFrame) -> DataFrame:
     FULL; an INC on the previous unpurged backup with a local file. Following parents always ends
     at the latest earlier usable FULL, which is therefore the base; partials without one are
     dropped. Purged backups are excluded."""
-    kept = history.filter(UNPURGED)
+    kept = history.filter(_unpurged())
     before = _order().rowsBetween(Window.unboundedPreceding, -1)
     last_full = F.last(F.when(_usable_full(), F.col("id")), ignorenulls=True).over(before)
     prev_local = F.last(F.when(_has_local(), F.col("id")), ignorenulls=True).over(before)
@@ -84,7 +85,7 @@ def restore_chain(history: DataFrame) -> DataFrame:
     non-empty remote URL) and every backup descending from it, in restore order. Members with no
     artifact or with SKIP in the notes are dropped; the anchor stays."""
     lineage = backup_lineage(history)
-    restorable = history.filter((F.col("kind") == "FULL") & UNPURGED & (_has_local() | _has_remote()))
+    restorable = history.filter((F.col("kind") == "FULL") & _unpurged() & (_has_local() | _has_remote()))
     anchors = restorable.groupBy("db_id").agg(F.max("id").alias("anchor_id"))
     # Every partial's parents lead to its base FULL, so the descendants of a FULL are exactly the
     # backups whose base is that FULL: one equi-join instead of a recursive walk.
@@ -110,7 +111,7 @@ def backup_sla_status(history: DataFrame, as_of: dt.datetime, rpo_sec: int = 900
     """Per database: age of the latest usable FULL of the last ``days`` against the RPO target,
     and the observed restore time of the latest unpurged FULL (by id) against the RTO target."""
     rpo_candidate = _usable_full() & in_window("created_at", as_of, dt.timedelta(days=days), include_start=True)
-    rto_candidate = (F.col("kind") == "FULL") & UNPURGED
+    rto_candidate = (F.col("kind") == "FULL") & _unpurged()
     per_db = history.groupBy("db_id").agg(
         F.max(F.when(rpo_candidate, F.col("created_at"))).alias("_last_full"),
         F.max(F.when(rto_candidate, F.struct("id", "rto_observed_sec"))).alias("_rto"),
@@ -130,7 +131,7 @@ def backup_sla_status(history: DataFrame, as_of: dt.datetime, rpo_sec: int = 900
 
 def cloud_backup_exists(history: DataFrame) -> DataFrame:
     """Whether each database has an unpurged backup stored off-site (never null)."""
-    off_site = UNPURGED & (F.col("cloud_object_key").isNotNull() | _has_remote())
+    off_site = _unpurged() & (F.col("cloud_object_key").isNotNull() | _has_remote())
     return history.groupBy("db_id").agg(F.coalesce(F.bool_or(off_site), F.lit(False)).alias("has_cloud"))
 
 
@@ -146,7 +147,7 @@ def backup_clears(history: DataFrame) -> DataFrame:
     """Per (database, table): the latest time a backup cleared each change flag. FULL clears both
     flags, DIFF only ``since_full``, INC only ``since_any``."""
     names = F.explode(table_names(F.col("included_tables")))
-    rows = history.filter(UNPURGED).select("db_id", "kind", "created_at", names.alias("table_name")).filter(
+    rows = history.filter(_unpurged()).select("db_id", "kind", "created_at", names.alias("table_name")).filter(
         F.col("table_name") != ""
     )
     return rows.groupBy("db_id", "table_name").agg(

@@ -91,7 +91,8 @@ def _with_latest_fix(query_log: DataFrame, fixes: DataFrame, slow_only: bool) ->
     return q.join(f, "id", "left")
 
 
-SLOWEST_FIRST = [F.desc("duration_ms"), F.desc("created_at"), F.desc("id")]
+def _slowest_first() -> list[Column]:
+    return [F.desc("duration_ms"), F.desc("created_at"), F.desc("id")]
 WITH_FIX_COLUMNS = [
     "id", "db_id", "duration_ms", "speed_class", "created_at", "fix_id", "duration_after_ms", "improvement_pct", "index_applied",
 ]
@@ -99,7 +100,7 @@ WITH_FIX_COLUMNS = [
 
 def slow_queries_with_fix(query_log: DataFrame, fixes: DataFrame, slow_only: bool = False, limit: int | None = None) -> DataFrame:
     """Each statement with its latest tuning attempt (or nulls), slowest first."""
-    out = _with_latest_fix(query_log, fixes, slow_only).select(*WITH_FIX_COLUMNS).orderBy(*SLOWEST_FIRST)
+    out = _with_latest_fix(query_log, fixes, slow_only).select(*WITH_FIX_COLUMNS).orderBy(*_slowest_first())
     return out.limit(limit) if limit is not None else out
 
 
@@ -108,7 +109,7 @@ def optimization_comparison(query_log: DataFrame, fixes: DataFrame, k: int = 8)
     rows = _with_latest_fix(query_log, fixes, False).filter(
         F.col("duration_before_ms").isNotNull() & F.col("duration_after_ms").isNotNull()
     )
-    best = rows.orderBy(*SLOWEST_FIRST).limit(k)
+    best = rows.orderBy(*_slowest_first()).limit(k)
     return best.select(
         "id", F.col("duration_before_ms").alias("before_ms"), F.col("duration_after_ms").alias("after_ms"), "improvement_pct"
     )
