@@ -8,6 +8,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from lakeops.functions import half_up, strip_blanks
@@ -145,7 +146,7 @@ def _first_index_name(plan_text: str | None) -> str | None:
     return None
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def first_index_name(plans: pd.Series) -> pd.Series:
     """Arrow-batched: plan trees have unbounded depth, which no built-in JSON path expresses."""
     return plans.map(_first_index_name)
