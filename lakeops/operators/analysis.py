@@ -67,39 +67,43 @@ def top_sales(silver: DataFrame, k: int = 10) -> DataFrame:
     return top_k(silver.select(*cols).filter(F.col("total_venta").isNotNull()), k, [F.desc("total_venta"), F.asc("id_venta")])
 
 
-def _revenue(silver: DataFrame) -> DataFrame:
-    return silver.agg(F.sum("total_venta").alias("_revenue"))
+def _customer_totals(silver: DataFrame) -> DataFrame:
+    return silver.groupBy("id_cliente").agg(F.sum("total_venta").alias("_exact"))
+
+
+def _curve(totals: DataFrame) -> DataFrame:
+    """Running revenue over customer totals plus the silver revenue, which is the sum of the exact
+    customer totals (so silver is aggregated once)."""
+    rounded = totals.select("id_cliente", half_up("_exact", 2, MONEY).alias("total_cliente"))
+    running = descending_running_total(rounded, "total_cliente", "_acc")
+    revenue = totals.agg(F.sum("_exact").alias("_revenue"))
+    return running.crossJoin(F.broadcast(revenue))
 
 
 def pareto_curve(silver: DataFrame) -> DataFrame:
     """Every customer (null id included) by revenue descending, with the running revenue of all
     customers whose total is >= its own (ties share one value) and that value's share of revenue."""
-    totals = silver.groupBy("id_cliente").agg(half_up(F.sum("total_venta"), 2, MONEY).alias("total_cliente"))
-    running = descending_running_total(totals, "total_cliente", "_acc")
     share = F.try_divide(F.col("_acc") * F.lit(100), F.col("_revenue"))
-    return (
-        running.crossJoin(F.broadcast(_revenue(silver)))
-        .select(
-            "id_cliente",
-            "total_cliente",
-            F.col("_acc").cast("decimal(20,2)").alias("acumulado"),
-            half_up(share, 2, "decimal(8,2)").alias("pct_acumulado"),
-        )
+    return _curve(_customer_totals(silver)).select(
+        "id_cliente",
+        "total_cliente",
+        F.col("_acc").cast("decimal(20,2)").alias("acumulado"),
+        half_up(share, 2, "decimal(8,2)").alias("pct_acumulado"),
     )
 
 
 def pareto_count(silver: DataFrame, share: float = 0.80) -> DataFrame:
     """How many top customers make up ``share`` of revenue: max(1, 1 + customers whose running
     revenue is below share x revenue), with the revenue and the number of customers."""
-    curve = pareto_curve(silver)
     limit = F.lit(Decimal(str(share))) * F.col("_revenue")
-    counted = curve.crossJoin(F.broadcast(_revenue(silver))).agg(
-        F.count_if(F.col("acumulado") < limit).alias("_below"),
+    counted = _curve(_customer_totals(silver)).agg(
+        F.count_if(F.col("_acc") < limit).alias("_below"),
         F.count(F.lit(1)).alias("total_clientes"),
+        F.first("_revenue").alias("_revenue"),
     )
-    return counted.crossJoin(F.broadcast(_revenue(silver))).select(
+    return counted.select(
         F.greatest(F.lit(1), F.col("_below") + 1).cast("bigint").alias("clientes"),
-        half_up(F.col("_revenue"), 2, MONEY).alias("ingresos_totales"),
+        half_up(F.coalesce(F.col("_revenue"), F.lit(0)), 2, MONEY).alias("ingresos_totales"),
         F.col("total_clientes").cast("bigint"),
     )
 

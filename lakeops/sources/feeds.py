@@ -62,6 +62,12 @@ def _text_schema(fields) -> T.StructType:
     )
 
 
+def _once(parsed: Column) -> Column:
+    """Produce the parsed struct through a generator (one element per row) so the optimizer
+    cannot copy the parse into every filter and projection above it: each record is parsed once."""
+    return F.explode(F.array(parsed))
+
+
 def _typed(text: Column, type_name: str, truncate: bool = False) -> Column:
     if type_name == "string":
         return text
@@ -77,7 +83,7 @@ def parse_web_lines(web_feed: DataFrame) -> DataFrame:
     line = F.col("line")
     shape_ok = strip_blanks(line).startswith("{") & strip_blanks(line).endswith("}")
     obj = F.from_json(line, _text_schema(WEB_FIELDS), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = web_feed.select("record_id", "received_at", obj.alias("j"), shape_ok.alias("shape_ok"))
+    staged = web_feed.select("record_id", "received_at", _once(obj).alias("j"), shape_ok.alias("shape_ok"))
     parsed = F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.col("shape_ok")
     cols = [F.col("record_id"), F.col("received_at"), parsed.alias("parsed")]
     for name, type_name in WEB_FIELDS:
@@ -102,7 +108,7 @@ def parse_fleet_xml(fleet_feed: DataFrame) -> DataFrame:
     xml = F.col("xml")
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "true"}
     obj = F.from_xml(xml, _text_schema(FLEET_FIELDS), opts)
-    staged = fleet_feed.select("record_id", "src_file", obj.alias("x"), _one_venta_element(xml).alias("shape_ok"))
+    staged = fleet_feed.select("record_id", "src_file", _once(obj).alias("x"), _one_venta_element(xml).alias("shape_ok"))
     parsed = F.col("x").isNotNull() & F.col(f"x.{CORRUPT}").isNull() & F.col("shape_ok")
     typed = []
     bad = []
