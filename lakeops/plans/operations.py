@@ -326,3 +326,39 @@ def round_robin_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeops.operators.trips import round_robin_assign as deal
 
     return deal(read_table(spark, data_dir, "orders"), "o_orderkey", read_table(spark, data_dir, "customer"), "c_custkey")
+
+
+# ---------------------------------------------------------------- generators sized by the tables
+
+
+def generate_sales_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic sales in three feeds, one shop sale per order of the orders table."""
+    from lakeops.operators.generators import generate_sales
+
+    return generate_sales(read_table(spark, data_dir, "orders"), "o_orderkey")
+
+
+def generate_lab_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lakeops.operators.generators import generate_lab_sales as gen
+
+    return gen(read_table(spark, data_dir, "orders"), "o_orderkey")
+
+
+def generate_skewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lakeops.operators.generators import generate_skewed_orders as gen
+
+    return gen(read_table(spark, data_dir, "orders"), "o_orderkey")
+
+
+def generate_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five loan-book tables, one user per customer; reported as row counts per table."""
+    from lakeops.operators.generators import generate_loan_book as gen
+
+    return count_rows(gen(read_table(spark, data_dir, "customer"), "c_custkey"))
+
+
+def generate_telemetry(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Demo telemetry for every registered database; reported as row counts per table."""
+    from lakeops.operators.generators import generate_telemetry as gen
+
+    return count_rows(gen(read_table(spark, data_dir, "db_connections"), as_of))
