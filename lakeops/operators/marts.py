@@ -65,6 +65,20 @@ def sales_kpis(silver: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_channel(silver: DataFrame) -> DataFrame:
+    """Per sales channel and payment method: sales, revenue and average ticket (the fleet feed
+    has neither, so its sales form the null group)."""
+    return (
+        silver.groupBy("canal", "metodo_pago")
+        .agg(
+            F.count(F.lit(1)).alias("cantidad_ventas"),
+            _revenue().alias("total_vendido"),
+            _mean_ticket().alias("ticket_promedio"),
+        )
+        .orderBy(F.desc("total_vendido"), F.asc("canal"), F.asc("metodo_pago"))
+    )
+
+
 MART_BUILDERS = {
     "ventas_por_categoria": (sales_by_category, "total_vendido"),
     "ventas_por_pais": (sales_by_country, "total_vendido"),

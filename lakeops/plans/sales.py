@@ -157,6 +157,10 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.sales_kpis(silver(spark, data_dir))
 
 
+def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.sales_by_channel(silver(spark, data_dir))
+
+
 def gold_marts_from(spark: SparkSession, silver_df: DataFrame, root: str) -> DataFrame:
     """Write the five gold marts under ``root`` (overwrite), export each as one headed CSV, and
     report each mart's row count and revenue (read from the written tables)."""
