@@ -84,9 +84,17 @@ def normalize_web(web_lines: DataFrame) -> DataFrame:
 
 
 def normalize_fleet(fleet_rows: DataFrame) -> DataFrame:
-    """Parsed fleet elements (output of ``parse_fleet_xml``) in the sale shape; the fleet feed has
-    no branch, channel or payment method."""
+    """Parsed fleet elements (output of ``parse_fleet_xml`` with ``keep_text``) in the sale shape;
+    numbers follow the common rules on the element text. The fleet feed has no branch, channel
+    or payment method."""
     cols = _common(fleet_rows)
+    if "text_cantidad" in fleet_rows.columns:
+        cols.update(
+            id_venta=to_long(F.col("text_id_venta")),
+            id_cliente=to_long(F.col("text_id_cliente")),
+            cantidad=to_truncated_int(F.col("text_cantidad"), "int"),
+            precio_unitario=to_double(F.col("text_precio_unitario")),
+        )
     return fleet_rows.filter(F.col("parsed")).select(*_typed_sale("xml", cols))
 
 
@@ -102,7 +110,7 @@ def normalized_feeds(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataF
     return [
         normalize_pos(pos_feed),
         normalize_web(parse_web_lines(web_feed)),
-        normalize_fleet(parse_fleet_xml(fleet_feed)),
+        normalize_fleet(parse_fleet_xml(fleet_feed, keep_text=True)),
     ]
 
 

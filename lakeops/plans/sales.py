@@ -101,7 +101,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag union of the normalized feeds by column name (missing columns null)."""
     pos, web, fleet = _feeds(spark, data_dir)
     web_rows = sales.normalize_web(parse_web_lines(web)).drop("sucursal")
-    fleet_rows = sales.normalize_fleet(parse_fleet_xml(fleet)).drop("sucursal", "canal", "metodo_pago")
+    fleet_rows = sales.normalize_fleet(parse_fleet_xml(fleet, keep_text=True)).drop("sucursal", "canal", "metodo_pago")
     return sales.union_sources(sales.normalize_pos(pos), web_rows, fleet_rows)
 
 

@@ -101,10 +101,11 @@ def _one_venta_element(xml: Column) -> Column:
     )
 
 
-def parse_fleet_xml(fleet_feed: DataFrame) -> DataFrame:
+def parse_fleet_xml(fleet_feed: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per fleet record: ``parsed`` is false unless the text is one well-formed ``<venta>``
     element. Child text is trimmed with entities decoded; a number with a decimal comma is null and
-    sets ``bad_number``."""
+    sets ``bad_number``. With ``keep_text`` the trimmed text of the numeric children is kept as
+    ``text_<name>`` for readers with other number rules."""
     xml = F.col("xml")
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "true"}
     obj = F.from_xml(xml, _text_schema(FLEET_FIELDS), opts)
@@ -119,6 +120,9 @@ def parse_fleet_xml(fleet_feed: DataFrame) -> DataFrame:
         if type_name != "string":
             bad.append(text.isNotNull() & value.isNull())
     bad_number = parsed & (F.greatest(*[b.cast("int") for b in bad]) > 0)
+    texts = []
+    if keep_text:
+        texts = [F.when(parsed, F.trim(F.col(f"x.{n}"))).alias(f"text_{n}") for n, t in FLEET_FIELDS if t != "string"]
     return staged.select(
-        F.col("record_id"), F.col("src_file"), parsed.alias("parsed"), bad_number.alias("bad_number"), *typed
+        F.col("record_id"), F.col("src_file"), parsed.alias("parsed"), bad_number.alias("bad_number"), *typed, *texts
     )

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV options that keep text exactly: padding is not trimmed on write, null is an unquoted empty
-# field and the empty string is a quoted "" so the two stay distinguishable.
-_CSV_EXACT = {
+# CSV options that keep text exactly: padding is not trimmed, null is an unquoted empty field and
+# the empty string a quoted "" (read back as the empty string), so the two stay distinguishable.
+_CSV_COMMON = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
-    "quoteAll": "false",
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "multiLine": "true",
 }
+# A quoted "" is read as this marker (an unquoted empty field is null) and then turned into "".
+_EMPTY_MARK = "\u0000empty\u0000"
+_CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""', "quoteAll": "false"}
+_CSV_READ = {**_CSV_COMMON, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -43,7 +44,7 @@ def layer_roundtrip(df: DataFrame, path: str, columns: Sequence[str] = ()) -> Da
 
 
 def write_csv_exact(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite").options(**_CSV_EXACT)
+    writer = df.write.mode("overwrite").options(**_CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -51,7 +52,13 @@ def write_csv_exact(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by ``write_csv_exact`` with a fixed schema (no inference)."""
-    return spark.read.options(**_CSV_EXACT).schema(schema).csv(path)
+    df = spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -193,3 +193,18 @@ def test_dense_row_index_follows_the_key_order(spark):
     got = [(r["k"], r["v"]) for r in out.orderBy("rn").collect()]
     assert got == sorted(got)
     assert sorted(r["rn"] for r in out.collect()) == list(range(1, 301))
+
+
+def test_csv_round_trip_keeps_nulls_empties_and_padding(spark, tiny):
+    from lakeops.plans.sales import ingest_csv
+
+    back = ingest_csv(spark, tiny)
+    source = spark.read.parquet(f"{tiny}/pos_feed.parquet")
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_export_bi_csv_writes_plain_decimals(spark, tiny):
+    from lakeops.plans.sales import export_bi_csv
+
+    values = [r["total_vendido"] for r in export_bi_csv(spark, tiny).collect()]
+    assert values and all("E" not in v and len(v.split(".")[1]) == 2 for v in values)
