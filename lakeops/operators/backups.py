@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions.timefns import in_window, seconds_between, ts_lit
+from lakeops.operators.ordering import day_bucket, last_non_null
 
 def _unpurged() -> Column:
     return ~F.col("purged").eqNullSafe(True)
@@ -48,9 +49,8 @@ def backup_catalog(history: DataFrame) -> DataFrame:
 def backup_rpo_gap(history: DataFrame, target_sec: float = 900) -> DataFrame:
     """Seconds since the latest usable FULL strictly earlier in order (floored at 0, null when
     none) for every unpurged backup, and whether it meets the target."""
-    before = _order().rowsBetween(Window.unboundedPreceding, -1)
-    last_full_ts = F.last(F.when(_usable_full(), F.col("created_at")), ignorenulls=True).over(before)
-    staged = history.select("id", "db_id", "kind", "created_at", "purged", last_full_ts.alias("_full_ts"))
+    marked = history.select("id", "db_id", "kind", "created_at", "purged", F.when(_usable_full(), F.col("created_at")).alias("_full_here"))
+    staged = last_non_null(marked, ["db_id"], ["created_at", "id"], "_full_here", "_full_ts", False, day_bucket("created_at"))
     gap = F.when(F.col("_full_ts").isNotNull(), F.greatest(F.lit(0.0), seconds_between(F.col("_full_ts"), F.col("created_at"))))
     return staged.filter(_unpurged()).select(
         "id",
@@ -67,11 +67,12 @@ def backup_lineage(history: DataFrame) -> DataFrame:
     FULL; an INC on the previous unpurged backup with a local file. Following parents always ends
     at the latest earlier usable FULL, which is therefore the base; partials without one are
     dropped. Purged backups are excluded."""
-    kept = history.filter(_unpurged())
-    before = _order().rowsBetween(Window.unboundedPreceding, -1)
-    last_full = F.last(F.when(_usable_full(), F.col("id")), ignorenulls=True).over(before)
-    prev_local = F.last(F.when(_has_local(), F.col("id")), ignorenulls=True).over(before)
-    staged = kept.select("*", last_full.alias("_full"), prev_local.alias("_prev"))
+    kept = history.filter(_unpurged()).select(
+        "*", F.when(_usable_full(), F.col("id")).alias("_full_here"), F.when(_has_local(), F.col("id")).alias("_local_here")
+    )
+    days = day_bucket("created_at")
+    staged = last_non_null(kept, ["db_id"], ["created_at", "id"], "_full_here", "_full", False, days)
+    staged = last_non_null(staged, ["db_id"], ["created_at", "id"], "_local_here", "_prev", False, days)
     depends = F.when(F.col("kind") == "DIFF", F.col("_full")).when(F.col("kind") == "INC", F.col("_prev"))
     base = F.when(F.col("kind") != "FULL", F.col("_full"))
     return staged.filter((F.col("kind") == "FULL") | F.col("_full").isNotNull()).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions import clamp, half_up, pct
 from lakeops.functions.timefns import in_window
-from lakeops.operators.ordering import latest_per_key
+from lakeops.operators.ordering import day_bucket, last_non_null, latest_per_key
 
 GRADES = ["HEALTHY", "WARNING", "CRITICAL"]
 
@@ -74,15 +74,17 @@ def health_metrics(counters: DataFrame) -> DataFrame:
 def counter_delta(samples: DataFrame) -> DataFrame:
     """Cumulative deadlock counter to per-sample increments per database, in (capture_time,
     sample_id) order over successful samples: 0 for the first, the value itself after a drop
-    (a server restart), else the difference. Failed samples have 0 and do not move the baseline."""
-    w = Window.partitionBy("db_id").orderBy("capture_time", "sample_id")
-    ok = samples.filter(~_failed())
-    prev = F.lag("deadlocks_cum").over(w)
-    cur = F.col("deadlocks_cum")
-    delta = F.when(prev.isNull(), F.lit(0)).when(cur < prev, cur).otherwise(cur - prev)
-    good = ok.select("sample_id", "db_id", "capture_time", F.coalesce(delta, F.lit(0)).cast("bigint").alias("deadlocks"))
-    bad = samples.filter(_failed()).select("sample_id", "db_id", "capture_time", F.lit(0).cast("bigint").alias("deadlocks"))
-    return good.unionByName(bad)
+    (a server restart), else the difference. Failed samples have 0 and do not move the baseline.
+    The previous successful counter is carried forward per database in day slices, so a database
+    with a very long history is not handled by a single task."""
+    staged = samples.select(
+        "sample_id", "db_id", "capture_time", "collect_error",
+        F.when(~_failed(), F.col("deadlocks_cum")).alias("_ok_cum"),
+    )
+    prev = last_non_null(staged, ["db_id"], ["capture_time", "sample_id"], "_ok_cum", "_prev", False, day_bucket("capture_time"))
+    cur = F.col("_ok_cum")
+    delta = F.when(_failed() | cur.isNull(), F.lit(0)).when(F.col("_prev").isNull(), F.lit(0)).when(cur < F.col("_prev"), cur).otherwise(cur - F.col("_prev"))
+    return prev.select("sample_id", "db_id", "capture_time", delta.cast("bigint").alias("deadlocks"))
 
 
 def _tier(value: Column, warning, critical) -> Column:

@@ -109,3 +109,46 @@ def top_k(df: DataFrame, k: int, order: Sequence[str | Column]) -> DataFrame:
 def rank_rows(df: DataFrame, order: Sequence[str | Column], out: str = "rango") -> DataFrame:
     """1-based rank of a small, already limited result."""
     return df.withColumn(out, F.row_number().over(Window.orderBy(*_cols(order))).cast("int"))
+
+
+def day_bucket(ts: str) -> Column:
+    """Day number of a timestamp (UTC), used to split long per-key histories into slices."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000))
+
+
+def last_non_null(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    inclusive: bool,
+    bucket: Column,
+) -> DataFrame:
+    """Per key, the last non-null ``value`` in ``order`` before each row (``inclusive``: up to and
+    including it) - a carry-forward - without sending all rows of a key to one task.
+
+    Rows are sliced by (key, ``bucket``), a monotone function of the order such as the day. Each
+    slice carries forward within itself; the last non-null value of every slice (one row per
+    slice, combined map-side) is carried across slices by a window over the small slice table and
+    fills in where a slice has no earlier value of its own. A key holding a large share of the rows
+    is thereby spread over as many tasks as it has slices. Order columns must be non-null.
+    """
+    keys, order = list(keys), list(order)
+    staged = df.withColumn("_slice", bucket)
+    frame_end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    within = staged.withColumn("_within", F.last(value, ignorenulls=True).over(w))
+    last_in_slice = F.max(F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    slice_last = (
+        staged.groupBy(*keys, "_slice")
+        .agg(last_in_slice.alias("_m"))
+        .select(*keys, "_slice", F.col("_m._v").alias("_slice_last"))
+    )
+    across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slice_last.select(*keys, "_slice", F.last("_slice_last", ignorenulls=True).over(across).alias("_carried"))
+    return (
+        within.join(carried, [*keys, "_slice"], "left")
+        .withColumn(out, F.coalesce(F.col("_within"), F.col("_carried")))
+        .drop("_slice", "_within", "_carried")
+    )

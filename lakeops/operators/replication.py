@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions import half_up
 from lakeops.functions.timefns import in_window
-from lakeops.operators.ordering import latest_per_key
+from lakeops.operators.ordering import day_bucket, last_non_null, latest_per_key
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,17 @@ def lag_grade(samples: DataFrame, t: LagThresholds = LagThresholds()) -> DataFra
 
 
 def graded_lag(samples: DataFrame, t: LagThresholds = LagThresholds()) -> DataFrame:
-    """Every poll graded, with the latest non-null scenario label of its primary so far."""
-    w = Window.partitionBy("primary_id").orderBy("captured_at", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return samples.select(
+    """Every poll graded, with the latest non-null scenario label of its primary so far (carried
+    forward in day slices)."""
+    labelled = last_non_null(samples, ["primary_id"], ["captured_at", "id"], "scenario_label", "scenario", True, day_bucket("captured_at"))
+    return labelled.select(
         "id",
         "primary_id",
         "captured_at",
         F.coalesce(F.col("lag_seconds"), F.lit(0.0)).alias("lag"),
         F.col("standby_state").isNull().alias("no_standby"),
         lag_grade_of(F.col("lag_seconds"), t).alias("grade"),
-        F.last("scenario_label", ignorenulls=True).over(w).alias("scenario"),
+        "scenario",
     )
 
 
