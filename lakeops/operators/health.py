@@ -71,20 +71,27 @@ def health_metrics(counters: DataFrame) -> DataFrame:
     )
 
 
-def counter_delta(samples: DataFrame) -> DataFrame:
-    """Cumulative deadlock counter to per-sample increments per database, in (capture_time,
-    sample_id) order over successful samples: 0 for the first, the value itself after a drop
-    (a server restart), else the difference. Failed samples have 0 and do not move the baseline.
-    The previous successful counter is carried forward per database in day slices, so a database
-    with a very long history is not handled by a single task."""
-    staged = samples.select(
-        "sample_id", "db_id", "capture_time", "collect_error",
-        F.when(~_failed(), F.col("deadlocks_cum")).alias("_ok_cum"),
-    )
+def _with_deadlock_delta(samples: DataFrame) -> DataFrame:
+    """Adds ``deadlocks``: the per-database increment of deadlocks_cum over successful samples in
+    (capture_time, sample_id) order - 0 for the first, the value itself after a drop (a server
+    restart), else the difference; failed samples have 0 and do not move the baseline. The
+    previous successful counter is carried forward in day slices, so a database with a very long
+    history is not handled by a single task."""
+    staged = samples.withColumn("_ok_cum", F.when(~_failed(), F.col("deadlocks_cum")))
     prev = last_non_null(staged, ["db_id"], ["capture_time", "sample_id"], "_ok_cum", "_prev", False, day_bucket("capture_time"))
     cur = F.col("_ok_cum")
-    delta = F.when(_failed() | cur.isNull(), F.lit(0)).when(F.col("_prev").isNull(), F.lit(0)).when(cur < F.col("_prev"), cur).otherwise(cur - F.col("_prev"))
-    return prev.select("sample_id", "db_id", "capture_time", delta.cast("bigint").alias("deadlocks"))
+    delta = (
+        F.when(_failed() | cur.isNull() | F.col("_prev").isNull(), F.lit(0))
+        .when(cur < F.col("_prev"), cur)
+        .otherwise(cur - F.col("_prev"))
+    )
+    return prev.withColumn("deadlocks", delta.cast("bigint")).drop("_ok_cum", "_prev")
+
+
+def counter_delta(samples: DataFrame) -> DataFrame:
+    """Cumulative deadlock counter to per-sample increments (see ``_with_deadlock_delta``)."""
+    staged = samples.select("sample_id", "db_id", "capture_time", "collect_error", "deadlocks_cum")
+    return _with_deadlock_delta(staged).select("sample_id", "db_id", "capture_time", "deadlocks")
 
 
 def _tier(value: Column, warning, critical) -> Column:
@@ -120,28 +127,27 @@ CYCLE_COLUMNS = [
 
 
 def graded_samples(counters: DataFrame, thresholds: HealthThresholds = HealthThresholds()) -> DataFrame:
-    """One graded metric row per distinct sample. A failed sample is CRITICAL with every metric 0."""
-    samples = distinct_samples(counters)
-    deltas = counter_delta(samples).select("sample_id", "deadlocks")
+    """One graded metric row per distinct sample. A failed sample is CRITICAL with every metric 0.
+    Metrics are per row; the deadlock delta is carried along in the same pass (no self-join)."""
     cols = metric_columns()
 
     def zero_if_failed(c: Column, type_name: str) -> Column:
         return F.when(_failed(), F.lit(0)).otherwise(c).cast(type_name)
 
-    staged = samples.join(deltas, "sample_id").select(
+    staged = distinct_samples(counters).select(
         "sample_id",
         "db_id",
         "capture_time",
         "collect_error",
+        "deadlocks_cum",
         zero_if_failed(cols["cpu_pct"], "decimal(5,2)").alias("cpu_pct"),
         zero_if_failed(cols["memory_pct"], "decimal(5,2)").alias("memory_pct"),
         zero_if_failed(cols["conn_pct"], "decimal(5,2)").alias("conn_pct"),
         zero_if_failed(F.col("conn_count"), "bigint").alias("connections"),
         zero_if_failed(F.col("lock_count"), "bigint").alias("locks"),
-        zero_if_failed(F.col("deadlocks"), "bigint").alias("deadlocks"),
         zero_if_failed(cols["disk_usage_mb"], "decimal(14,2)").alias("disk_usage_mb"),
     )
-    return staged.withColumn("grade", grade_of(thresholds)).select(*CYCLE_COLUMNS)
+    return _with_deadlock_delta(staged).withColumn("grade", grade_of(thresholds)).select(*CYCLE_COLUMNS)
 
 
 def health_grade(counters: DataFrame, thresholds: HealthThresholds = HealthThresholds()) -> DataFrame:
