@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions import half_up
 from lakeops.operators.ordering import descending_running_total, rank_rows, top_k
+from lakeops.session import cut_lineage
 
 MONEY = "decimal(18,2)"
 
@@ -73,7 +74,9 @@ def _customer_totals(silver: DataFrame) -> DataFrame:
 
 def _curve(totals: DataFrame) -> DataFrame:
     """Running revenue over customer totals plus the silver revenue, which is the sum of the exact
-    customer totals (so silver is aggregated once)."""
+    customer totals. The totals feed several branches (value buckets, offsets, revenue), so they
+    are materialized once in the checkpoint folder instead of re-deriving silver per branch."""
+    totals = cut_lineage(totals)
     rounded = totals.select("id_cliente", half_up("_exact", 2, MONEY).alias("total_cliente"))
     running = descending_running_total(rounded, "total_cliente", "_acc")
     revenue = totals.agg(F.sum("_exact").alias("_revenue"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeops.operators import analysis, marts, ordering, sales
-from lakeops.session import fresh_dir
+from lakeops.session import cut_lineage, fresh_dir
 from lakeops.sources import files, versioned
 from lakeops.sources.feeds import parse_fleet_xml, parse_web_lines
 from lakeops.sources.tables import read_table
@@ -231,7 +231,8 @@ def pareto_count(spark: SparkSession, data_dir: str, share: float = 0.80) -> Dat
 
 
 def business_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.business_analysis_report(silver(spark, data_dir))
+    """The four report sections read one materialized silver instead of re-deriving it each."""
+    return analysis.business_analysis_report(cut_lineage(silver(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- whole refresh
