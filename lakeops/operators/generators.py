@@ -1,6 +1,6 @@
 """Synthetic data generators as Spark jobs. Every value is a pure function of (seed, row number),
 computed with a 64-bit hash of both, so the output does not depend on partitioning or task retries
-(``rand(seed)`` would). Each generator is sized by the rows of a driving DataFrame, numbered
+(``rand(seed)`` would). Each generator is sized by the rows of a seed table, numbered
 1..n without gaps, so its work grows with that table."""
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ FIRST_SALE_DAY = dt.date(2025, 1, 1)
 SALE_DAYS = 501
 
 
-def numbered(driver: DataFrame, key: str) -> DataFrame:
-    """1..n over the driving table's ``key`` (unique), as ``n``."""
-    return dense_row_index(driver.select(key), key, [key], out="n").select("n")
+def numbered(seed_table: DataFrame, key: str) -> DataFrame:
+    """1..n over the seed table's ``key`` (unique), as ``n``."""
+    return dense_row_index(seed_table.select(key), key, [key], out="n").select("n")
 
 
 def draw(seed: int, salt: str, modulus: int) -> Column:
@@ -47,10 +47,10 @@ def _pick(values: list, idx: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (idx + 1).cast("int"))
 
 
-def generate_sales(driver: DataFrame, key: str, seed: int = 42, json_ratio: float = 0.10, xml_ratio: float = 0.05) -> DataFrame:
+def generate_sales(seed_table: DataFrame, key: str, seed: int = 42, json_ratio: float = 0.10, xml_ratio: float = 0.05) -> DataFrame:
     """Sales with disjoint id ranges per feed: ``n`` shop rows, then json_ratio x n web rows and
     xml_ratio x n fleet rows, each with product, quantity 1-8, price 85-120% of list, 501 days."""
-    base = numbered(driver, key)
+    base = numbered(seed_table, key)
     total = base.agg(F.count(F.lit(1)).alias("_total"))
     n_json = (F.col("_total") * F.lit(json_ratio)).cast("bigint")
     n_xml = (F.col("_total") * F.lit(xml_ratio)).cast("bigint")
@@ -84,19 +84,19 @@ def generate_sales(driver: DataFrame, key: str, seed: int = 42, json_ratio: floa
     )
 
 
-def generate_lab_sales(driver: DataFrame, key: str, seed: int = 42) -> DataFrame:
+def generate_lab_sales(seed_table: DataFrame, key: str, seed: int = 42) -> DataFrame:
     """Lab sales: ids 1..n, customers 1-119,999, amounts 50.00-5,050.00."""
-    return numbered(driver, key).select(
+    return numbered(seed_table, key).select(
         F.col("n").alias("id_venta"),
         (draw(seed, "customer", 119999) + 1).cast("int").alias("id_cliente"),
         (F.lit(50) + draw(seed, "amount", 500001) / F.lit(100)).cast("decimal(10,2)").alias("monto"),
     )
 
 
-def generate_skewed_orders(driver: DataFrame, key: str, seed: int = 42, hot_key: int = 4242, hot_share: float = 0.05) -> DataFrame:
+def generate_skewed_orders(seed_table: DataFrame, key: str, seed: int = 42, hot_key: int = 4242, hot_share: float = 0.05) -> DataFrame:
     """Orders where the first ``hot_share`` of rows are OPEN orders of ``hot_key``; the rest have
     customers spread over 1-50,000 and are 72% OPEN."""
-    base = numbered(driver, key)
+    base = numbered(seed_table, key)
     total = base.agg(F.count(F.lit(1)).alias("_total"))
     hot = F.col("n") <= F.col("_total") * F.lit(hot_share)
     open_rest = draw(seed, "status", 100) < 72
@@ -109,11 +109,11 @@ def generate_skewed_orders(driver: DataFrame, key: str, seed: int = 42, hot_key:
     )
 
 
-def generate_loan_book(driver: DataFrame, key: str, seed: int = 42, requests_per_user: int = 2, paybacks_per_loan: int = 3) -> dict[str, DataFrame]:
-    """Five consistent tables: users (one per driving row), loan requests (round-robin over
+def generate_loan_book(seed_table: DataFrame, key: str, seed: int = 42, requests_per_user: int = 2, paybacks_per_loan: int = 3) -> dict[str, DataFrame]:
+    """Five consistent tables: users (one per seed-table row), loan requests (round-robin over
     users), loans for the 75% of requests that are approved, one disbursal per loan and paybacks
     per loan. Keys come from modular arithmetic, so every reference resolves."""
-    users = numbered(driver, key)
+    users = numbered(seed_table, key)
     n_users = users.agg(F.count(F.lit(1)).alias("_u"))
     user = users.select(
         F.concat(F.lit("U"), F.col("n").cast("string")).alias("user_id"),

@@ -291,3 +291,77 @@ def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root:
 def stream_ledger_result(spark: SparkSession, root: str) -> DataFrame:
     rows = latest_per_key(spark.read.parquet(f"{root}/ledger"), ["id"], ["version"])
     return rows.select("id", "producto_id", "accepted", from_cents("stock_after_cents").alias("stock_after"))
+
+
+# ---------------------------------------------------------------- alert engine
+
+
+ALERT_LATEST_SCHEMA = "db_id bigint, capture_time timestamp, sample_id bigint, cpu_pct decimal(5,2), memory_pct decimal(5,2), connections bigint, batch_id bigint"
+
+
+def stream_alerts(
+    spark: SparkSession,
+    counters_folder: str,
+    schema: T.StructType,
+    connections: DataFrame,
+    fleet: dict[str, DataFrame],
+    rules_path: str,
+    alert_table: str,
+    root: str,
+    cooldown_sec: int = 300,
+    every: str | None = None,
+) -> None:
+    """The alert engine as a stream over health counters: on every trigger the rules are read
+    again from ``rules_path`` (edits apply without a restart), the newest sample per database so
+    far is updated, all rules are evaluated at the batch's latest capture time, cooldown is checked
+    against the alerts already in ``alert_table``, and new OPEN alerts are appended to it.
+    ``fleet`` holds the deadlock_events, lag_samples and backup_history tables. With ``every``
+    (e.g. '45 seconds') the query keeps running on that interval; otherwise it processes what is
+    available and stops."""
+    from lakeops.operators import alerts, backups
+
+    cols = health.metric_columns()
+    failed = F.col("collect_error").isNotNull()
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        rules = s.read.parquet(rules_path)
+        fresh = batch.select(
+            "db_id", "capture_time", "sample_id",
+            F.when(failed, F.lit(0)).otherwise(cols["cpu_pct"]).cast("decimal(5,2)").alias("cpu_pct"),
+            F.when(failed, F.lit(0)).otherwise(cols["memory_pct"]).cast("decimal(5,2)").alias("memory_pct"),
+            F.when(failed, F.lit(0)).otherwise(F.col("conn_count")).cast("bigint").alias("connections"),
+        )
+        earlier = _read_or_empty(s, f"{root}/latest", ALERT_LATEST_SCHEMA).filter(F.col("batch_id") < batch_id).drop("batch_id")
+        latest = latest_per_key(earlier.unionByName(fresh), ["db_id"], ["capture_time", "sample_id"])
+        latest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
+        latest = s.read.parquet(f"{root}/latest/batch_id={batch_id}")
+        stamp = latest.agg(F.max("capture_time")).first()[0]
+        if stamp is None:
+            return
+        as_of = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
+        gaps = backups.backup_rpo_gap(fleet["backup_history"])
+        hits = (
+            alerts.alert_metric_threshold(latest, connections, rules)
+            .unionByName(alerts.alert_conn_pressure(latest, connections, rules))
+            .unionByName(alerts.alert_deadlock_window(fleet["deadlock_events"], rules, as_of))
+            .unionByName(alerts.alert_replication_lag(fleet["lag_samples"].filter(F.col("captured_at") <= F.lit(as_of)), rules))
+            .unionByName(alerts.alert_backup_sla(gaps, rules, as_of))
+        )
+        log = s.read.parquet(alert_table)
+        if "batch_id" in log.columns:
+            log = log.filter(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
+        new = alerts.new_alerts(alerts.alert_cooldown(hits, log, as_of, cooldown_sec), rules, as_of)
+        new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{alert_table}/batch_id={batch_id}")
+
+    writer = source(spark, counters_folder, schema).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoint")
+    if every:
+        writer.trigger(processingTime=every).start()
+    else:
+        run_available(writer)
+
+
+def stream_alerts_result(spark: SparkSession, alert_table: str) -> DataFrame:
+    """Alerts emitted by the streaming engine (those carrying a batch id)."""
+    log = spark.read.parquet(alert_table)
+    return log.filter(F.col("batch_id").isNotNull())
