@@ -274,7 +274,9 @@ LEDGER_FOLD_OUT = "id long, producto_id long, accepted boolean, reason string, s
 def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root: str, delay: str = "1 day") -> None:
     """Keep stock balances current as movements stream in any order: decisions follow (ts, id)
     order, and a late movement re-decides the movements after it within the lateness allowed."""
-    staged = source(spark, folder, schema).withWatermark("ts_event", delay).select(
+    # A movement id counts once: a repeated id keeps its first arrival.
+    moves = source(spark, folder, schema).withWatermark("ts_event", delay).dropDuplicatesWithinWatermark(["id"])
+    staged = moves.filter(F.col("ts_event").isNotNull()).select(
         "id",
         "producto_id",
         F.unix_micros("ts_event").alias("ts_us"),
@@ -283,7 +285,14 @@ def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root:
         "ts_event",
     )
     run_fn = fold.horizon_fold(fold.ledger_step, "id", ["ts_us"], 0, ["id", "producto_id"])
-    out = staged.groupBy("producto_id").applyInPandasWithState(run_fn, LEDGER_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
+    folded = staged.groupBy("producto_id").applyInPandasWithState(run_fn, LEDGER_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
+    # A movement without a time sorts before every other one of its product, so its decision
+    # never depends on the others: refused, with the opening stock (0).
+    untimed = moves.filter(F.col("ts_event").isNull()).select(
+        "id", "producto_id", F.lit(False).alias("accepted"), F.lit("missing_time").alias("reason"),
+        F.lit(0).cast("bigint").alias("stock_after_cents"), F.lit(1).cast("bigint").alias("version"),
+    )
+    out = folded.unionByName(untimed)
     writer = out.writeStream.format("parquet").option("path", f"{root}/ledger").option("checkpointLocation", f"{root}/_checkpoint")
     run_available(writer.outputMode("append"))
 
