@@ -20,9 +20,16 @@ def parse_iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_PREFIX), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
+# A plain number: optional sign, digits with an optional decimal point, optional exponent, and
+# optional surrounding blanks. Words such as NaN or Infinity, thousands separators and decimal
+# commas do not match.
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_double(c) -> Column:
-    """Plain decimal number with a point; '1,250.00' or '12,50' give null."""
-    return _col(c).cast("string").try_cast("double")
+    """Plain decimal number with a point; '1,250.00', '12,50' or 'NaN' give null."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
 def to_long(c) -> Column:
@@ -31,5 +38,5 @@ def to_long(c) -> Column:
 
 
 def to_truncated_int(c, type_name: str = "int") -> Column:
-    """Any number, truncated toward zero (' 3' is 3, '2.7' is 2, 'tres' is null)."""
-    return _col(c).cast("string").try_cast("double").try_cast(type_name)
+    """Any plain number, truncated toward zero (' 3' is 3, '2.7' is 2, 'tres' is null)."""
+    return to_double(c).try_cast(type_name)

@@ -208,3 +208,11 @@ def test_export_bi_csv_writes_plain_decimals(spark, tiny):
 
     values = [r["total_vendido"] for r in export_bi_csv(spark, tiny).collect()]
     assert values and all("E" not in v and len(v.split(".")[1]) == 2 for v in values)
+
+
+def test_number_words_are_not_numbers(spark):
+    from lakeops.functions import to_double, to_truncated_int
+
+    df = spark.createDataFrame([("NaN",), ("Infinity",), (" 12.5 ",), ("1e2",), ("-.5",), ("1,0",), ("",)], "s string")
+    out = [tuple(r) for r in df.select(to_double("s"), to_truncated_int("s")).collect()]
+    assert out == [(None, None), (None, None), (12.5, 12), (100.0, 100), (-0.5, 0), (None, None), (None, None)]
