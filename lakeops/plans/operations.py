@@ -285,7 +285,7 @@ def partial_backup_to(spark: SparkSession, changes: DataFrame, history: DataFram
     plan = backups.partial_backup_plan(dirty, databases, kind)
     flag = "touched_since_full" if kind == "DIFF" else "touched_since_any"
     picked = dirty.filter(F.col(flag)).select("db_id", "table_name")
-    changes.join(picked, ["db_id", "table_name"], "left_semi").write.mode("overwrite").partitionBy("db_id", "table_name").parquet(f"{folder}/copies")
+    write_layer(changes.join(picked, ["db_id", "table_name"], "left_semi"), f"{folder}/copies", partition_by=["db_id", "table_name"])
     write_layer(plan, f"{folder}/plan")
     plan = spark.read.parquet(f"{folder}/plan")
     base = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))

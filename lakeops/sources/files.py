@@ -24,9 +24,16 @@ _CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""', "quoteAll": "false"}
 _CSV_READ = {**_CSV_COMMON, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
+def _for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output folder before a partitioned write, so each folder is written by
+    few tasks instead of every task writing a small file into every folder. The rebalance hint
+    lets adaptive execution split a folder that holds a large share of the rows."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a layer table (Parquet). Writing twice leaves one copy."""
-    writer = df.write.mode("overwrite")
+    writer = _for_partitioned_write(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -44,7 +51,7 @@ def layer_roundtrip(df: DataFrame, path: str, columns: Sequence[str] = ()) -> Da
 
 
 def write_csv_exact(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite").options(**_CSV_WRITE)
+    writer = _for_partitioned_write(df, partition_by).write.mode("overwrite").options(**_CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
