@@ -6,6 +6,7 @@ DataFrame. Jobs that persist layers write below the session's work folder (see `
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +57,10 @@ def bronze_ingest_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     """Land the three feeds as typed bronze tables under ``root`` (overwriting) and quarantine the
     records that do not parse; returns read, parsed and quarantined counts per feed."""
     pos, web, fleet = _feeds(spark, data_dir)
-    web_rows = parse_web_lines(web)
-    fleet_rows = parse_fleet_xml(fleet)
+    # Each parse feeds a bronze table and the quarantine; keep it for the two writes.
+    web_rows = parse_web_lines(web).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fleet table also keeps the text of its numeric children for the silver number rules.
+    fleet_rows = parse_fleet_xml(fleet, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
     files.write_layer(pos, f"{root}/bronze/sales_csv")
     files.write_layer(web_rows.filter("parsed").drop("parsed"), f"{root}/bronze/sales_json")
     files.write_layer(fleet_rows.filter("parsed").drop("parsed"), f"{root}/bronze/sales_xml")
@@ -69,6 +72,8 @@ def bronze_ingest_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame
         )
     )
     files.write_layer(quarantine, f"{root}/bronze/quarantine")
+    web_rows.unpersist()
+    fleet_rows.unpersist()
     counts = []
     q = spark.read.parquet(f"{root}/bronze/quarantine")
     for fuente, table in (("csv", "sales_csv"), ("json", "sales_json"), ("xml", "sales_xml")):
@@ -126,6 +131,15 @@ def silver_sales_build_to(spark: SparkSession, data_dir: str, path: str) -> Data
     return spark.read.parquet(path)
 
 
+def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sales from the bronze tables under ``root`` (no raw record is parsed again)."""
+    pos = spark.read.parquet(f"{root}/bronze/sales_csv")
+    web = spark.read.parquet(f"{root}/bronze/sales_json").withColumn("parsed", F.lit(True))
+    fleet = spark.read.parquet(f"{root}/bronze/sales_xml").withColumn("parsed", F.lit(True))
+    normalized = sales.union_sources(sales.normalize_pos(pos), sales.normalize_web(web), sales.normalize_fleet(fleet))
+    return sales.quality_filter(sales.standardize_sales(sales.dedup_sales(normalized)))
+
+
 def silver_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_sales_build_to(spark, data_dir, fresh_dir(spark, "lakehouse/silver/sales_clean"))
 
@@ -248,7 +262,8 @@ def lakehouse_refresh_to(spark: SparkSession, data_dir: str, root: str) -> DataF
         return int(counts.agg(F.sum("rows_parsed")).first()[0])
 
     def silver_step() -> int:
-        return silver_sales_build_to(spark, data_dir, f"{root}/silver/sales_clean").count()
+        files.write_layer(silver_from_bronze(spark, root), f"{root}/silver/sales_clean")
+        return spark.read.parquet(f"{root}/silver/sales_clean").count()
 
     def gold() -> int:
         silver_df = spark.read.parquet(f"{root}/silver/sales_clean")

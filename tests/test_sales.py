@@ -216,3 +216,14 @@ def test_number_words_are_not_numbers(spark):
     df = spark.createDataFrame([("NaN",), ("Infinity",), (" 12.5 ",), ("1e2",), ("-.5",), ("1,0",), ("",)], "s string")
     out = [tuple(r) for r in df.select(to_double("s"), to_truncated_int("s")).collect()]
     assert out == [(None, None), (None, None), (12.5, 12), (100.0, 100), (-0.5, 0), (None, None), (None, None)]
+
+
+def test_silver_from_bronze_equals_silver_from_feeds(spark, tiny):
+    from lakeops.plans.sales import bronze_ingest_to, silver, silver_from_bronze
+    from lakeops.session import fresh_dir
+
+    root = fresh_dir(spark, "test/lakehouse")
+    bronze_ingest_to(spark, tiny, root).collect()
+    a = silver_from_bronze(spark, root)
+    b = silver(spark, tiny)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
