@@ -152,3 +152,13 @@ def last_non_null(
         .withColumn(out, F.coalesce(F.col("_within"), F.col("_carried")))
         .drop("_slice", "_within", "_carried")
     )
+
+
+def latest_n_oldest_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, out: str = "pos") -> DataFrame:
+    """Per key the ``n`` rows latest in ``order``, numbered 1.. from the oldest of them. The
+    per-key limit is applied before the shuffle as well as after it."""
+    keys, order = list(keys), list(order)
+    newest = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    kept = df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n).drop("_rn")
+    oldest = Window.partitionBy(*keys).orderBy(*order)
+    return kept.withColumn(out, F.row_number().over(oldest).cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions import half_up
 from lakeops.functions.timefns import in_window
-from lakeops.operators.ordering import day_bucket, last_non_null, latest_per_key
+from lakeops.operators.ordering import day_bucket, last_non_null, latest_n_oldest_first, latest_per_key
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,14 @@ def worst_replica_lag(samples: DataFrame) -> DataFrame:
     )
 
 
+def lag_history(samples: DataFrame, n: int = 120, t: LagThresholds = LagThresholds()) -> DataFrame:
+    """The latest ``n`` graded polls per primary, returned oldest first (pos 1 = oldest)."""
+    graded = graded_lag(samples, t)
+    return latest_n_oldest_first(graded, ["primary_id"], ["captured_at", "id"], n).select(
+        "primary_id", "pos", "id", "captured_at", "lag", "grade"
+    )
+
+
 def latest_lag(samples: DataFrame, t: LagThresholds = LagThresholds()) -> DataFrame:
     """Newest sample per primary (captured_at, then id) beside the lag thresholds."""
     newest = latest_per_key(samples.select("primary_id", "id", "lag_seconds", "captured_at"), ["primary_id"], ["captured_at", "id"])

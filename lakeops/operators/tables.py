@@ -157,3 +157,12 @@ def cascade_delete(tables: dict[str, DataFrame], chosen: DataFrame) -> tuple[dic
         )
         report = row if report is None else report.unionByName(row)
     return new, report
+
+
+def registry_lookup(df: DataFrame, where=None, order: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+    """An ordered list or key lookup of a registry table (connections, thresholds, rules,
+    students, months, products): optional filter, columns in ``exclude`` (such as secrets)
+    removed, sorted by ``order``."""
+    out = df.filter(where) if where is not None else df
+    out = out.drop(*exclude) if exclude else out
+    return out.orderBy(*order) if order else out

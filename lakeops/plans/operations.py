@@ -236,6 +236,10 @@ def worst_replica_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return replication.worst_replica_lag(_lag(spark, data_dir))
 
 
+def lag_history(spark: SparkSession, data_dir: str, n: int = 120) -> DataFrame:
+    return replication.lag_history(_lag(spark, data_dir), n)
+
+
 def latest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return replication.latest_lag(_lag(spark, data_dir))
 

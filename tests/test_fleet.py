@@ -339,3 +339,12 @@ def test_cache_ratio_example(spark):
     )
     assert rows(replication.cache_hit_ratio(ev, AS_OF)) == [(2, 1, Decimal("0.6667"), Decimal("41.000"), Decimal("400.000"))]
     assert rows(replication.cache_hit_ratio(ev.filter("false"), AS_OF)) == [(0, 0, None, None, None)]
+
+
+def test_lag_history_returns_latest_polls_oldest_first(spark):
+    samples = spark.createDataFrame(
+        [(i, 1 + i % 2, float(i), None, T0 + dt.timedelta(minutes=i), "s") for i in range(10)],
+        "id bigint, primary_id bigint, lag_seconds double, scenario_label string, captured_at timestamp, standby_state string",
+    )
+    out = rows(replication.lag_history(samples, n=3).select("primary_id", "pos", "id"), "primary_id", "pos")
+    assert out == [(1, 1, 4), (1, 2, 6), (1, 3, 8), (2, 1, 5), (2, 2, 7), (2, 3, 9)]
