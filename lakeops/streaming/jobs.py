@@ -276,7 +276,7 @@ def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root:
     order, and a late movement re-decides the movements after it within the lateness allowed."""
     # A movement id counts once: a repeated id keeps its first arrival.
     moves = source(spark, folder, schema).withWatermark("ts_event", delay).dropDuplicatesWithinWatermark(["id"])
-    staged = moves.filter(F.col("ts_event").isNotNull()).select(
+    staged = moves.select(
         "id",
         "producto_id",
         F.unix_micros("ts_event").alias("ts_us"),
@@ -284,15 +284,11 @@ def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root:
         (F.col("cantidad").cast("decimal(20,2)") * 100).cast("bigint").alias("amount_cents"),
         "ts_event",
     )
-    run_fn = fold.horizon_fold(fold.ledger_step, "id", ["ts_us"], 0, ["id", "producto_id"])
-    folded = staged.groupBy("producto_id").applyInPandasWithState(run_fn, LEDGER_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
     # A movement without a time sorts before every other one of its product, so its decision
     # never depends on the others: refused, with the opening stock (0).
-    untimed = moves.filter(F.col("ts_event").isNull()).select(
-        "id", "producto_id", F.lit(False).alias("accepted"), F.lit("missing_time").alias("reason"),
-        F.lit(0).cast("bigint").alias("stock_after_cents"), F.lit(1).cast("bigint").alias("version"),
-    )
-    out = folded.unionByName(untimed)
+    untimed = {"accepted": False, "reason": "missing_time", "stock_after_cents": 0}
+    run_fn = fold.horizon_fold(fold.ledger_step, "id", ["ts_us"], 0, ["id", "producto_id"], unordered_result=untimed)
+    out = staged.groupBy("producto_id").applyInPandasWithState(run_fn, LEDGER_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
     writer = out.writeStream.format("parquet").option("path", f"{root}/ledger").option("checkpointLocation", f"{root}/_checkpoint")
     run_available(writer.outputMode("append"))
 
