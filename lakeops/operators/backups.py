@@ -30,10 +30,6 @@ def _usable_full() -> Column:
     return (F.col("kind") == "FULL") & _unpurged() & _has_local()
 
 
-def _order() -> Window:
-    return Window.partitionBy("db_id").orderBy("created_at", "id")
-
-
 def table_names(included) -> Column:
     """Table names of a comma list, trimmed, as an array (empty entries kept for filtering)."""
     return F.transform(F.split(F.coalesce(included, F.lit("")), ","), lambda t: F.trim(t))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.operators import health
-from lakeops.operators.tables import insert_if_absent
 from lakeops.session import fresh_dir
 from lakeops.sources.tables import read_table
 
