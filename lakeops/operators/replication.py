@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.functions import half_up
@@ -57,14 +57,14 @@ def worst_replica_lag(samples: DataFrame) -> DataFrame:
         F.max("id").alias("_last_id"),
         F.max_by("scenario_label", "id").alias("_label"),
     )
-    w = Window.partitionBy("primary_id").orderBy("captured_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_poll.select(
+    labelled = last_non_null(per_poll, ["primary_id"], ["captured_at", "_last_id"], "_label", "scenario", True, day_bucket("captured_at"))
+    return labelled.select(
         "primary_id",
         "captured_at",
         F.col("_w._lag").alias("worst_lag_sec"),
         F.col("_w.sender_host").alias("sender_host"),
         "no_standby",
-        F.last("_label", ignorenulls=True).over(w).alias("scenario"),
+        "scenario",
     )
 
 
