@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.functions.timefns import in_window, ts_lit
+from lakeops.operators.ordering import day_bucket, last_non_null
 
 HIT_COLUMNS = ["rule_id", "db_id", "engine_name", "value", "condition_text", "message"]
 
@@ -140,7 +141,10 @@ def new_alerts(hits: DataFrame, rules: DataFrame, as_of: dt.datetime) -> DataFra
 def sustained_breach(graded: DataFrame) -> DataFrame:
     """Alerts that fire once a condition has held without a break for its hold time: a run is a
     maximal stretch of consecutive samples (per database, by capture time) meeting the condition,
-    and it fires at its first sample at least the hold time after the run's start."""
+    and it fires at its first sample at least the hold time after the run's start.
+
+    Both order-dependent steps - the previous sample's state and the start of the current run -
+    are carry-forwards, computed per (database, condition) in day slices."""
     conditions = {
         "HighCpu": (F.col("cpu_pct") > 85, 120),
         "CriticalHealth": (F.col("grade") == "CRITICAL", 60),
@@ -149,13 +153,14 @@ def sustained_breach(graded: DataFrame) -> DataFrame:
     flags = graded.select(
         "db_id", "capture_time", "sample_id", *[F.coalesce(c, F.lit(False)).alias(n) for n, (c, _) in conditions.items()]
     ).unpivot(["db_id", "capture_time", "sample_id"], list(conditions), "alertname", "on")
+    keys, order, days = ["db_id", "alertname"], ["capture_time", "sample_id"], day_bucket("capture_time")
+    with_prev = last_non_null(flags, keys, order, "on", "_prev_on", False, days)
+    starts = with_prev.withColumn(
+        "_start_here", F.when(F.col("on") & ~F.coalesce(F.col("_prev_on"), F.lit(False)), F.col("capture_time"))
+    )
+    runs = last_non_null(starts, keys, order, "_start_here", "run_start", True, days).filter("on")
     holds = F.create_map(*[x for n, (_, h) in conditions.items() for x in (F.lit(n), F.lit(h))])
-    w = Window.partitionBy("db_id", "alertname").orderBy("capture_time", "sample_id")
-    starts = F.col("on") & ~F.coalesce(F.lag("on").over(w), F.lit(False))
-    runs = flags.withColumn("_run", F.sum(starts.cast("int")).over(w)).filter("on")
-    # Same clustering as the ordering window, so the run window adds no shuffle.
-    run = Window.partitionBy("db_id", "alertname", "_run")
-    fired = runs.withColumn("run_start", F.min("capture_time").over(run)).filter(
+    fired = runs.filter(
         F.unix_micros("capture_time") - F.unix_micros("run_start") >= holds[F.col("alertname")] * F.lit(1_000_000)
     )
     return fired.groupBy("db_id", "alertname", "run_start").agg(F.min("capture_time").alias("fired_at"))
