@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import bpe, decontamination, pii, simhash, toxicity
+from lakeops.llm import bpe, decontamination, host_reputation, pii, quality_rules, simhash, toxicity
 from lakeops.sources.tables import read_table
 
 
@@ -65,3 +65,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.array_remove(kinds, kind)).cast("long") for kind in pii.KINDS]
     counts = [(F.size(kinds) - n).alias(f"n_{kind}") for n, kind in zip(counts, pii.KINDS, strict=True)]
     return found.select("doc_id", *counts, F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict for every page: by rule, else by its host's share of pages labelled as low quality.
+
+    A page has the labels of the document with its number."""
+    pages, labels = (read_table(spark, data_dir, t) for t in ("pages", "labels"))
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
+    return host_reputation.judged_pages(pages, outcomes, URL_RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict for every document."""
+    return quality_rules.rated_documents(read_table(spark, data_dir, "documents")).drop("clean_text")
