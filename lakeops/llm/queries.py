@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import bpe, decontamination, host_reputation, pii, quality_rules, simhash, toxicity
+from lakeops.llm import bpe, decontamination, host_reputation, pii, quality_rules, repeated_passages, simhash, toxicity
 from lakeops.sources.tables import read_table
 
 
@@ -89,3 +89,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict for every document."""
     return quality_rules.rated_documents(read_table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and the digest of what is left."""
+    found = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
