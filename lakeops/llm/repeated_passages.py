@@ -68,11 +68,12 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row for each part with the bytes of its rows of all columns."""
+    """One row for each part with the compressed bytes of its rows of all columns."""
     order = np.argsort(part, kind="stable")
     parts, starts = np.unique(part[order], return_index=True)
     ends = np.r_[starts[1:], len(order)]
-    cells = [pa.array([c[order[a:b]].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for c in columns]
+    press = zstandard.ZstdCompressor(level=3).compress
+    cells = [pa.array([press(c[order[a:b]].tobytes()) for a, b in zip(starts, ends, strict=True)], pa.binary()) for c in columns]
     yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *cells], ["part", *(f"c{i}" for i in range(len(cells)))])
 
 
@@ -85,7 +86,7 @@ def _whole_parts(batches: Iterator[pa.RecordBatch], kinds: tuple) -> Iterator[li
                 yield [np.frombuffer(b"".join(c), k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)]
                 held = []
             now = part
-            held.append(cells)
+            held.append([zstandard.decompress(c) for c in cells])
     if held:
         yield [np.frombuffer(b"".join(c), k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)]
 
@@ -161,14 +162,17 @@ def _earliest(rows: np.ndarray, docs: np.ndarray, left: np.ndarray, right: np.nd
     while start < len(chosen):  # whole anchors, about JOINED bytes at once
         end = int(borders[max(np.searchsorted(borders, start + JOINED // WIDTH, "right") - 1, np.searchsorted(borders, start, "right"))])
         block = chosen[start:end]
-        joined = rows[block].ravel()
-        order = np.array(suffix_array(joined.tobytes()))
-        row, offset = np.divmod(order, WIDTH)
+        # All strings in question run over their anchor, so a short number can stand for it.
+        code = (np.searchsorted(borders, np.arange(start, end), "right") - np.searchsorted(borders, start, "right")).astype(">u2")
+        short = np.concatenate([rows[block, :REACH], code.view(np.uint8).reshape(-1, 2), rows[block, REACH + ANCHOR :]], axis=1)
+        order = np.array(suffix_array(short.tobytes()))
+        row, offset = np.divmod(order, short.shape[1])
         fits = offset <= REACH
         fits[fits] = valid[block[row[fits]], offset[fits]]
-        order, row, offset = order[fits], row[fits], offset[fits]
+        row, offset = row[fits], offset[fits]
+        order = row * WIDTH + offset
         if len(order):
-            strings = sliding_window_view(joined, LENGTH)
+            strings = sliding_window_view(rows[block].ravel(), LENGTH)
             equal = np.zeros(len(order), bool)
             for a in range(1, len(order), 65536):
                 b = min(a + 65536, len(order))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -21,11 +21,25 @@ def suffix_array(text: bytes) -> list[int]:
     first: dict[int, int] = {}
     for at, s in enumerate(order):
         place[s], group[s] = at, first.setdefault(codes[s], at)
-    size = Counter(group)
+    size = [0] * n
+    for g in group:
+        size[g] += 1
     before = [-1] * n
     end = n
     while end:
         low = group[order[end - 1]]
+        if end - low == 1:  # most groups end up with one suffix
+            s, end = order[low], low
+            j = s - 1
+            while j >= 0 and group[j] >= low:
+                j = before[j]
+            before[s] = j
+            if j >= 0 and size[g := group[j]] > 1:
+                size[g] -= 1
+                last, at = g + size[g], place[j]
+                other = order[last]
+                order[at], order[last], place[other], place[j], group[j], size[last] = other, j, at, last, last, 1
+            continue
         members = sorted(order[low:end])
         pointed: dict[int, int] = {}
         for s in members:
@@ -35,9 +49,9 @@ def suffix_array(text: bytes) -> list[int]:
             before[s] = j
             if j >= 0:
                 pointed[j] = pointed.get(j, 0) + 1
-        by_count: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        by_count = defaultdict(list)
         for s, times in pointed.items():
-            by_count[times][s].append(s)
+            by_count[times].append(s)
         for times in sorted(by_count, reverse=True):
             together = defaultdict(list)
             for s in by_count[times]:
