@@ -21,9 +21,14 @@ def try_ratio(num, den) -> Column:
 
 
 def pct(num, den, scale: int = 2, type_name: str = "decimal(5,2)") -> Column:
-    """100 * num / den in decimal arithmetic, rounded half-up; null when den is 0 or null."""
-    n = _col(num).cast("decimal(38,6)") * F.lit(100)
-    return half_up(F.try_divide(n, _col(den).cast("decimal(38,6)")), scale, type_name)
+    """100 * num / den, rounded half-up once; null when den is 0 or null.
+
+    Whole numbers keep the division exact: operands count with four decimals."""
+    n, d = ((_col(c).cast("decimal(20,4)") * F.lit(10_000)).cast("decimal(24,0)") for c in (num, den))
+    twice = F.abs(n) * F.lit(2 * 100 * 10**scale).cast("decimal(9,0)") + F.abs(d)
+    whole = F.nullif(F.abs(d) * F.lit(2).cast("decimal(1,0)"), F.lit(0).cast("decimal(1,0)"))
+    steps = F.round((twice - twice % whole) / whole, 0)
+    return (F.signum(n) * F.signum(d) * steps / F.lit(10**scale)).cast("decimal(38,6)").cast(type_name)
 
 
 def clamp(c, lo, hi) -> Column:

@@ -60,4 +60,4 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
-    return result
+    return result.distinct()

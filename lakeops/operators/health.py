@@ -243,13 +243,17 @@ def decrypt_secrets(connections: DataFrame, key: bytes | None) -> DataFrame:
     nonce(12) + tag(16) + ciphertext under AES-256-GCM without associated data. Short, corrupt,
     non-UTF-8 or unknown-tag secrets give null, and so do encrypted secrets when no key is given."""
     blob = F.col("password_ciphertext")
-    algo = F.lower(F.trim(F.col("password_algo")))
+    algo = F.col("password_algo")
     # Spark expects nonce + ciphertext + tag, so the stored tag moves to the end.
     spark_layout = F.concat(F.substring(blob, 1, 12), F.substring(blob, 29, 1 << 30), F.substring(blob, 13, 16))
     if key is None:
         aes = F.lit(None).cast("binary")
     else:
-        aes = F.try_aes_decrypt(spark_layout, F.lit(bytearray(key)), F.lit("GCM"), F.lit("DEFAULT"), F.lit(bytearray()))
+        # The key comes from a one-row table: as a literal it would show in plans and event logs.
+        spark = connections.sparkSession
+        keys = spark.createDataFrame(spark.sparkContext.parallelize([(bytearray(key),)], 1), "_key binary")
+        connections = connections.crossJoin(F.broadcast(keys))
+        aes = F.try_aes_decrypt(spark_layout, F.col("_key"), F.lit("GCM"), F.lit("DEFAULT"), F.lit(bytearray()))
     plain_text = F.try_validate_utf8(blob.cast("string"))
     aes_text = F.when(F.length(blob) >= 28, F.try_validate_utf8(aes.cast("string")))
     password = F.when(algo == "plain", plain_text).when(algo == "aes-gcm", aes_text)

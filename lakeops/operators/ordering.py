@@ -50,6 +50,8 @@ def _bucket_bounds(df: DataFrame, value: str, buckets: int) -> DataFrame:
 
 
 def _with_bucket(df: DataFrame, value: str, buckets: int) -> DataFrame:
+    # As many tasks as the session shuffles into, so that they grow with the data it is set up for.
+    buckets = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bounds = _bucket_bounds(df, value, buckets)
     v = F.col(value).cast("double")
     # Bucket = number of bounds strictly below the value: monotone in the value, equal values share.

@@ -77,9 +77,11 @@ def normalize_pos(pos_feed: DataFrame) -> DataFrame:
 
 
 def normalize_web(web_lines: DataFrame) -> DataFrame:
-    """Parsed web lines (output of ``parse_web_lines``) in the sale shape, without ``sucursal``."""
+    """Parsed web lines (output of ``parse_web_lines`` with ``keep_text``) in the sale shape, without ``sucursal``."""
     cols = _common(web_lines)
     cols.update(canal=F.col("canal"), metodo_pago=F.col("metodo_pago"))
+    if "text_cantidad" in web_lines.columns:
+        cols.update(cantidad=to_truncated_int(F.col("text_cantidad"), "int"))
     return web_lines.filter(F.col("parsed")).select(*_typed_sale("json", cols))
 
 
@@ -109,7 +111,7 @@ def union_sources(*frames: DataFrame) -> DataFrame:
 def normalized_feeds(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataFrame) -> list[DataFrame]:
     return [
         normalize_pos(pos_feed),
-        normalize_web(parse_web_lines(web_feed)),
+        normalize_web(parse_web_lines(web_feed, keep_text=True)),
         normalize_fleet(parse_fleet_xml(fleet_feed, keep_text=True)),
     ]
 

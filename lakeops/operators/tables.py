@@ -12,10 +12,12 @@ from lakeops.operators.ordering import latest_per_key, nulls_last_keys
 
 
 def insert_if_absent(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Target plus each distinct source row whose key is absent from the target (ON CONFLICT DO
-    NOTHING); ``added`` marks rows that came from the source. Idempotent."""
+    """Target plus one source row for each key that is absent from the target (ON CONFLICT DO
+    NOTHING): the smallest, if different rows share a new key. ``added`` marks rows that came from
+    the source. Idempotent."""
     key = list(key)
-    fresh = source.distinct().join(target.select(*key), key, "left_anti")
+    single = latest_per_key(source, key, nulls_last_keys([c for c in source.columns if c not in key]), smallest=True)
+    fresh = single.join(target.select(*key), key, "left_anti")
     return target.withColumn("added", F.lit(False)).unionByName(fresh.withColumn("added", F.lit(True)))
 
 

@@ -4,6 +4,7 @@ per-database slowest statements."""
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -116,12 +117,58 @@ def optimization_comparison(query_log: DataFrame, fixes: DataFrame, k: int = 8)
     )
 
 
+JSON_TOKEN = re.compile(r'\s*([\[\]{},:]|"(?:[^"\\]|\\.)*"|[^\s\[\]{},:"]+)')
+
+
+def _deep_json(text: str) -> object:
+    """JSON of any depth, read with a list of open containers where the usual reader would recurse.
+    Raises ValueError for other text."""
+    open_ones: list[dict | list] = []
+    at, want, key, top, end = 0, "value", None, None, len(text.rstrip())
+    while at < end:
+        found = JSON_TOKEN.match(text, at)
+        if not found:
+            raise ValueError(at)
+        at, token = found.end(), found[1]
+        holder = open_ones[-1] if open_ones else None
+        closes = token == ("}" if isinstance(holder, dict) else "]") and holder is not None
+        if closes and (want == "next" or want in ("key", "value") and not holder and key is None):
+            open_ones.pop()
+            key, want = None, "next"
+        elif want == "next" and token == "," and open_ones:
+            want = "key" if isinstance(holder, dict) else "value"
+        elif want == "key" and token[0] == '"':
+            key, want = json.loads(token), "colon"
+        elif want == "colon" and token == ":":
+            want = "value"
+        elif want == "value" and token not in ("]", "}", ",", ":"):
+            value = {} if token == "{" else [] if token == "[" else json.loads(token)
+            if isinstance(holder, dict):
+                holder[key] = value
+            elif isinstance(holder, list):
+                holder.append(value)
+            else:
+                top = value
+            key, want = None, "next"
+            if token in ("{", "["):
+                open_ones.append(value)
+                want = "key" if token == "{" else "value"
+        else:
+            raise ValueError(at)
+    if open_ones or want != "next":
+        raise ValueError(end)
+    return top
+
+
 def _first_index_name(plan_text: str | None) -> str | None:
     """Pre-order search of an EXPLAIN (FORMAT JSON) tree for the first non-empty 'Index Name'."""
     if plan_text is None:
         return None
     try:
-        doc = json.loads(plan_text)
+        try:
+            doc = json.loads(plan_text)
+        except RecursionError:
+            doc = _deep_json(plan_text)
     except (ValueError, TypeError):
         return None
     if isinstance(doc, list):

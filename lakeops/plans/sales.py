@@ -58,8 +58,8 @@ def bronze_ingest_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     records that do not parse; returns read, parsed and quarantined counts per feed."""
     pos, web, fleet = _feeds(spark, data_dir)
     # Each parse feeds a bronze table and the quarantine; keep it for the two writes.
-    web_rows = parse_web_lines(web).persist(StorageLevel.MEMORY_AND_DISK)
-    # The fleet table also keeps the text of its numeric children for the silver number rules.
+    web_rows = parse_web_lines(web, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both tables also keep the text of numbers for the silver number rules.
     fleet_rows = parse_fleet_xml(fleet, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
     files.write_layer(pos, f"{root}/bronze/sales_csv")
     files.write_layer(web_rows.filter("parsed").drop("parsed"), f"{root}/bronze/sales_json")
@@ -76,13 +76,14 @@ def bronze_ingest_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     fleet_rows.unpersist()
     counts = []
     q = spark.read.parquet(f"{root}/bronze/quarantine")
-    for fuente, table in (("csv", "sales_csv"), ("json", "sales_json"), ("xml", "sales_xml")):
+    for fuente, table, feed in (("csv", "sales_csv", pos), ("json", "sales_json", web), ("xml", "sales_xml", fleet)):
+        read = feed.agg(F.count(F.lit(1)).alias("rows_read"))
         parsed = spark.read.parquet(f"{root}/bronze/{table}").agg(F.count(F.lit(1)).alias("rows_parsed"))
         quarantined = q.filter(F.col("fuente") == fuente).agg(F.count(F.lit(1)).alias("rows_quarantined"))
         counts.append(
-            parsed.crossJoin(quarantined).select(
+            read.crossJoin(parsed).crossJoin(quarantined).select(
                 F.lit(fuente).alias("fuente"),
-                (F.col("rows_parsed") + F.col("rows_quarantined")).alias("rows_read"),
+                "rows_read",
                 "rows_parsed",
                 "rows_quarantined",
             )
@@ -105,7 +106,7 @@ def normalize_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag union of the normalized feeds by column name (missing columns null)."""
     pos, web, fleet = _feeds(spark, data_dir)
-    web_rows = sales.normalize_web(parse_web_lines(web)).drop("sucursal")
+    web_rows = sales.normalize_web(parse_web_lines(web, keep_text=True)).drop("sucursal")
     fleet_rows = sales.normalize_fleet(parse_fleet_xml(fleet, keep_text=True)).drop("sucursal", "canal", "metodo_pago")
     return sales.union_sources(sales.normalize_pos(pos), web_rows, fleet_rows)
 

@@ -1,8 +1,8 @@
 """Session-level helpers: the shared work folder and lineage cuts.
 
 Jobs that write tables (layers, snapshots, backups, stream sinks and checkpoints) write below the
-folder that the cluster names in ``spark.checkpoint.dir``. Only when a session has none (a local
-session, as in tests) is a fresh scratch folder set for it.
+folder that the cluster names in ``spark.checkpoint.dir``. Only a local session
+without one, as in tests, gets a fresh scratch folder; a cluster must name its own.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def workspace(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="lakeops-work-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeops.functions import strip_blanks, to_double, to_long, to_truncated_int
+from lakeops.functions import strip_blanks, to_double, to_long
 
 CORRUPT = "_corrupt_record"
 
@@ -68,27 +68,30 @@ def _once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def _typed(text: Column, type_name: str, truncate: bool = False) -> Column:
+def _typed(text: Column, type_name: str) -> Column:
     if type_name == "string":
         return text
     if type_name == "bigint":
-        return to_truncated_int(text, "bigint") if truncate else to_long(text)
+        return to_long(text)
     return to_double(text)
 
 
-def parse_web_lines(web_feed: DataFrame) -> DataFrame:
+def parse_web_lines(web_feed: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per web line: ``parsed`` is true when the line is exactly one JSON object; fields of
-    unparsed lines are null. Numbers given as quoted text are read as numbers; a quantity such as
-    2.7 is truncated to 2."""
+    unparsed lines are null. Numbers given as quoted text are read as numbers; text that does not
+    fit its type is null. With ``keep_text`` the quantity's text is kept as ``text_cantidad``."""
     line = F.col("line")
     shape_ok = strip_blanks(line).startswith("{") & strip_blanks(line).endswith("}")
-    obj = F.from_json(line, _text_schema(WEB_FIELDS), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # As the only element of a list the line must end where its object ends.
+    shape_ok = shape_ok & F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(F.lit(1))
+    obj = F.from_json(line, _text_schema(WEB_FIELDS), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
     staged = web_feed.select("record_id", "received_at", _once(obj).alias("j"), shape_ok.alias("shape_ok"))
     parsed = F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.col("shape_ok")
     cols = [F.col("record_id"), F.col("received_at"), parsed.alias("parsed")]
     for name, type_name in WEB_FIELDS:
-        value = _typed(F.col(f"j.{name}"), type_name, truncate=(name == "cantidad"))
-        cols.append(F.when(parsed, value).alias(name))
+        cols.append(F.when(parsed, _typed(F.col(f"j.{name}"), type_name)).alias(name))
+    if keep_text:
+        cols.append(F.when(parsed, F.col("j.cantidad")).alias("text_cantidad"))
     return staged.select(*cols)
 
 

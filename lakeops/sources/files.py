@@ -111,5 +111,10 @@ def read_xml_rows(spark: SparkSession, path: str, row_tag: str, schema: T.Struct
 def read_merged(spark: SparkSession, paths: Sequence[str], defaults: dict[str, object]) -> DataFrame:
     """Read Parquet batches whose later batches carry extra columns; rows of batches that lacked a
     column get its default."""
-    df = spark.read.option("mergeSchema", "true").parquet(*paths)
-    return df.fillna(defaults) if defaults else df
+    batches = [spark.read.parquet(path) for path in paths]
+    merged = None
+    for batch in batches:
+        missing = {c: F.lit(v) for c, v in defaults.items() if c not in batch.columns}
+        batch = batch.withColumns(missing) if missing else batch
+        merged = batch if merged is None else merged.unionByName(batch, allowMissingColumns=True)
+    return merged

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from lakeops.functions import from_cents
@@ -315,13 +316,13 @@ def stream_alerts(
     root: str,
     cooldown_sec: int = 300,
     every: str | None = None,
-) -> None:
+) -> StreamingQuery | None:
     """The alert engine as a stream over health counters: on every trigger the rules are read
     again from ``rules_path`` (edits apply without a restart), the newest sample per database so
     far is updated, all rules are evaluated at the batch's latest capture time, cooldown is checked
     against the alerts already in ``alert_table``, and new OPEN alerts are appended to it.
     ``fleet`` holds the deadlock_events, lag_samples and backup_history tables. With ``every``
-    (e.g. '45 seconds') the query keeps running on that interval; otherwise it processes what is
+    (e.g. '45 seconds') the running query is returned; otherwise it processes what is
     available and stops."""
     from lakeops.operators import alerts, backups
 
@@ -341,10 +342,10 @@ def stream_alerts(
         latest = latest_per_key(earlier.unionByName(fresh), ["db_id"], ["capture_time", "sample_id"])
         latest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
         latest = s.read.parquet(f"{root}/latest/batch_id={batch_id}")
-        stamp = latest.agg(F.max("capture_time")).first()[0]
-        if stamp is None:
+        micros = latest.agg(F.max(F.unix_micros("capture_time"))).first()[0]
+        if micros is None:
             return
-        as_of = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
+        as_of = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
         gaps = backups.backup_rpo_gap(fleet["backup_history"])
         hits = (
             alerts.alert_metric_threshold(latest, connections, rules)
@@ -361,9 +362,9 @@ def stream_alerts(
 
     writer = source(spark, counters_folder, schema).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoint")
     if every:
-        writer.trigger(processingTime=every).start()
-    else:
-        run_available(writer)
+        return writer.trigger(processingTime=every).start()
+    run_available(writer)
+    return None
 
 
 def stream_alerts_result(spark: SparkSession, alert_table: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_web_lines_parse_only_whole_json_objects(spark):
     assert out == [
         (1, True, 10, "Panamá", 3, "X1"),
         (2, False, None, None, None, None),
-        (3, True, 12, "Panamá", 2, None),
+        (3, True, 12, "Panamá", None, None),
         (4, False, None, None, None, None),
         (5, False, None, None, None, None),
     ]
