@@ -149,8 +149,11 @@ def _earliest(rows: np.ndarray, docs: np.ndarray, left: np.ndarray, right: np.nd
     half, near = REACH // 2, np.zeros(len(rows), bool)
     for side in (rows[:, REACH - half : REACH + ANCHOR], rows[:, REACH : REACH + ANCHOR + half]):
         keys = np.ascontiguousarray(side).view(f"V{side.shape[1]}").ravel()
-        _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
-        near |= count[which] > 1
+        _, which = np.unique(keys, return_inverse=True)
+        low, high = np.full(len(rows), np.iinfo(np.int64).max), np.full(len(rows), np.iinfo(np.int64).min)
+        np.minimum.at(low, which, docs)
+        np.maximum.at(high, which, docs)
+        near |= (low < high)[which]  # one document's own repeats take nothing from it
     chosen = np.flatnonzero(near)
     if not len(chosen):
         return own

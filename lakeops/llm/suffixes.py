@@ -49,6 +49,15 @@ def suffix_array(text: bytes) -> list[int]:
             before[s] = j
             if j >= 0:
                 pointed[j] = pointed.get(j, 0) + 1
+        if len({group[j] for j in pointed}) == len(pointed):  # each is alone in its group's move
+            for j in pointed:
+                if size[g := group[j]] > 1:
+                    size[g] -= 1
+                    last, at = g + size[g], place[j]
+                    other = order[last]
+                    order[at], order[last], place[other], place[j], group[j], size[last] = other, j, at, last, last, 1
+            end = low
+            continue
         by_count = defaultdict(list)
         for s, times in pointed.items():
             by_count[times].append(s)
@@ -67,14 +76,16 @@ def suffix_array(text: bytes) -> list[int]:
                     for s in moved:
                         group[s] = last
         end = low
-    free = {g: g for g in set(group)}
+    free = list(range(n))
     out, placed = [-1] * n, bytearray(n)
     out[0], placed[n - 1] = n - 1, 1
     for at in range(n):
         j = out[at] - 1
         while j >= 0 and not placed[j]:
             g = group[j]
-            out[free[g]], placed[j] = j, 1
-            free[g] += 1
+            at_free = free[g]
+            out[at_free] = j
+            free[g] = at_free + 1
+            placed[j] = 1
             j = before[j]
     return out[1:]
