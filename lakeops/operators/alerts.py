@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.functions.timefns import in_window, ts_lit
+from lakeops.functions.timefns import ts_lit
 from lakeops.operators.ordering import day_bucket, last_non_null
 
 HIT_COLUMNS = ["rule_id", "db_id", "engine_name", "value", "condition_text", "message"]
@@ -87,11 +87,18 @@ def _fleet_hit(value_row: DataFrame, rules: DataFrame, source: str, passes: Colu
     return j.select(*_hit(F.col("id"), F.lit(None), F.lit(None), F.col("value"), cond, msg))
 
 
-def alert_deadlock_window(events: DataFrame, rules: DataFrame, as_of: dt.datetime, minutes: int = 60) -> DataFrame:
-    """Fleet-wide: more deadlocks than the threshold detected in (as_of - minutes, as_of]."""
-    n = events.filter(in_window("detected_at", as_of, dt.timedelta(minutes=minutes), include_start=False)).agg(
-        F.count(F.lit(1)).cast("double").alias("value")
-    )
+def _count_in_window(rows: DataFrame, time: str, rules: DataFrame, source: str, as_of: dt.datetime) -> DataFrame:
+    """One row with ``value``, the rows whose ``time`` is in (as_of - window, as_of], where the window
+    is that of the source's rule."""
+    start = ts_lit(as_of) - F.make_dt_interval(mins=F.col("window_minutes"))
+    windows = _rule(rules, source).select("window_minutes")
+    recent = rows.select(time).filter(F.col(time) <= ts_lit(as_of)).crossJoin(windows).filter(F.col(time) > start)
+    return recent.agg(F.count(F.lit(1)).cast("double").alias("value"))
+
+
+def alert_deadlock_window(events: DataFrame, rules: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Fleet-wide: more deadlocks than the threshold detected within the rule's window before ``as_of``."""
+    n = _count_in_window(events, "detected_at", rules, "deadlocks_window", as_of)
     return _fleet_hit(n, rules, "deadlocks_window", F.col("value") > F.col("threshold_num"), "deadlocks in window")
 
 
@@ -102,21 +109,24 @@ def alert_replication_lag(lag_samples: DataFrame, rules: DataFrame) -> DataFrame
     return _fleet_hit(newest, rules, "replication_lag_sec", F.col("value") > F.col("threshold_num"), "replication lag seconds")
 
 
-def alert_backup_sla(rpo_gaps: DataFrame, rules: DataFrame, as_of: dt.datetime, minutes: int = 1440) -> DataFrame:
-    """Any unpurged FULL of the last ``minutes`` that missed its recovery-point target (the rule's
-    threshold is not used); value = number of such backups."""
-    failures = rpo_gaps.filter(
-        (F.col("kind") == "FULL") & ~F.col("sla_met") & in_window("created_at", as_of, dt.timedelta(minutes=minutes), include_start=False)
-    ).agg(F.count(F.lit(1)).cast("double").alias("value"))
+def alert_backup_sla(rpo_gaps: DataFrame, rules: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Any unpurged FULL within the rule's window before ``as_of`` that missed its recovery-point target
+    (the rule's threshold is not used); value = number of such backups."""
+    missed = rpo_gaps.filter((F.col("kind") == "FULL") & ~F.col("sla_met"))
+    failures = _count_in_window(missed, "created_at", rules, "backup_sla_fail", as_of)
     return _fleet_hit(failures, rules, "backup_sla_fail", F.col("value") >= 1, "FULL backups missing RPO")
 
 
-def alert_cooldown(hits: DataFrame, alert_log: DataFrame, as_of: dt.datetime, cooldown_sec: int = 300) -> DataFrame:
+def alert_cooldown(hits: DataFrame, alert_log: DataFrame, rules: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Drop hits repeating an OPEN or ACKNOWLEDGED alert of the same rule and database (nulls
-    equal) raised within the cooldown."""
-    recent = alert_log.filter(
-        F.col("status").isin("OPEN", "ACKNOWLEDGED") & (F.col("triggered_at") > ts_lit(as_of - dt.timedelta(seconds=cooldown_sec)))
-    ).select(F.col("rule_id").alias("_r"), F.col("db_id").alias("_d"))
+    equal) raised within the rule's cooldown."""
+    cooldowns = F.broadcast(rules.select(F.col("id").alias("rule_id"), "cooldown_sec"))
+    recent = (
+        alert_log.filter(F.col("status").isin("OPEN", "ACKNOWLEDGED"))
+        .join(cooldowns, "rule_id")
+        .filter(F.col("triggered_at") > ts_lit(as_of) - F.make_dt_interval(secs=F.col("cooldown_sec")))
+        .select(F.col("rule_id").alias("_r"), F.col("db_id").alias("_d"))
+    )
     cond = (hits.rule_id.eqNullSafe(recent._r)) & (hits.db_id.eqNullSafe(recent._d))
     return hits.join(recent, cond, "left_anti")
 

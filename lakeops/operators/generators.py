@@ -17,6 +17,9 @@ from lakeops.operators.ordering import dense_row_index
 PRODUCTS = [(f"Producto-{i}", f"Categoria-{(i - 1) % 4 + 1}", 150.0 * i) for i in range(1, 11)]
 FIRST_SALE_DAY = dt.date(2025, 1, 1)
 SALE_DAYS = 501
+# How loans are paid out and paid back.
+PAYOUTS = ["ACCOUNT", "COUNTER"]
+PAYMENTS = ["ACCOUNT", "COUNTER", "DEBIT"]
 
 
 def numbered(seed_table: DataFrame, key: str) -> DataFrame:
@@ -117,6 +120,8 @@ def generate_loan_book(seed_table: DataFrame, key: str, seed: int = 42, requests
         (F.lit(500) + draw(seed, "req_amount", 95001)).cast("decimal(18,2)").alias("amount"),
         (F.lit(6) + draw(seed, "term", 4) * 6).cast("int").alias("term_months"),
         F.when(F.pmod(F.col("n"), F.lit(4)) == 0, F.lit("REJECTED")).otherwise(F.lit("APPROVED")).alias("status"),
+        _pick(PAYOUTS, draw(seed, "payout", len(PAYOUTS))).alias("disbursal_method"),
+        F.date_add(F.lit(FIRST_SALE_DAY), draw(seed, "requested", SALE_DAYS).cast("int")).alias("requested_on"),
         F.col("n"),
     )
     loans = requests.filter(F.col("status") == "APPROVED").select(
@@ -126,19 +131,26 @@ def generate_loan_book(seed_table: DataFrame, key: str, seed: int = 42, requests
         "amount",
         (F.lit(0.05) + draw(seed, "rate", 2000) / F.lit(100000.0)).cast("decimal(9,6)").alias("interest_rate"),
         F.col("term_months").alias("installments"),
+        "disbursal_method",
+        F.lit("ACTIVE").alias("status"),
+        F.date_add("requested_on", (draw(seed, "decided", 5) + 1).cast("int")).alias("granted_on"),
         F.col("n"),
     )
     disbursals = loans.select(
-        F.concat(F.lit("D"), F.col("n").cast("string")).alias("disbursal_id"), "loan_id", "amount", F.lit("DONE").alias("status")
+        F.concat(F.lit("D"), F.col("n").cast("string")).alias("disbursal_id"), "loan_id", "amount", F.lit("DONE").alias("status"),
+        F.date_add("granted_on", 1).alias("disbursed_on"),
     )
     paybacks = loans.select(
-        "loan_id", "user_id", "amount", F.explode(F.sequence(F.lit(1), F.lit(paybacks_per_loan))).alias("k"), "n"
+        "loan_id", "user_id", "amount", "granted_on", F.explode(F.sequence(F.lit(1), F.lit(paybacks_per_loan))).alias("k"), "n"
     ).select(
         F.concat(F.lit("P"), F.col("n").cast("string"), F.lit("-"), F.col("k").cast("string")).alias("payback_id"),
         "loan_id",
         "user_id",
         (F.col("amount") / F.lit(paybacks_per_loan)).cast("decimal(18,2)").alias("amount"),
         F.lit("GTQ").alias("currency"),
+        F.add_months("granted_on", F.col("k")).alias("paid_on"),
+        F.concat_ws("-", F.lit("PAGO"), "n", "k").alias("reference"),
+        _pick(PAYMENTS, F.pmod(F.xxhash64(F.lit(seed), "n", "k"), F.lit(len(PAYMENTS)))).alias("payback_type"),
     )
     return {
         "user_state": user.drop("n"),
@@ -160,6 +172,14 @@ def generate_telemetry(databases: DataFrame, as_of: dt.datetime, seed: int = 42)
         F.round(F.lit(10) + F.pmod(F.xxhash64(F.lit(seed), "db_id", "k"), F.lit(8000)) / F.lit(100.0), 2).cast("decimal(5,2)").alias("cpu_pct"),
         F.pmod(F.xxhash64(F.lit(seed + 1), "db_id", "k"), F.lit(120)).alias("connections"),
     )
+    # The other measures follow from load and connections, as on a real server.
+    metrics = metrics.withColumns({
+        "memory_pct": (F.lit(20) + F.col("cpu_pct") * F.lit(0.8)).cast("decimal(5,2)"),
+        "locks": F.floor(F.col("connections") / 4),
+        "deadlocks": F.when(F.col("connections") > 114, F.lit(1)).otherwise(F.lit(0)),
+        "disk_usage_mb": (F.lit(200) + F.col("connections") * F.lit(0.5)).cast("decimal(14,2)"),
+        "health_grade": F.when(F.col("cpu_pct") > 85, F.lit("CRITICAL")).when(F.col("cpu_pct") > 70, F.lit("WARNING")).otherwise(F.lit("HEALTHY")),
+    })
     ops = ["INSERT", "UPDATE", "DELETE", "SELECT"]
     locks = ["SHARED", "EXCLUSIVE", "DEADLOCK", "TIMEOUT"]
     tx = dbs.select("db_id", F.explode(F.sequence(F.lit(1), F.lit(500))).alias("k")).select(
@@ -168,10 +188,14 @@ def generate_telemetry(databases: DataFrame, as_of: dt.datetime, seed: int = 42)
         _pick(ops, F.pmod(F.xxhash64(F.lit(seed + 2), "db_id", "k"), F.lit(4))).alias("operacion"),
         _pick(locks, F.pmod(F.xxhash64(F.lit(seed + 3), "db_id", "k"), F.lit(4))).alias("lock_type"),
         F.pmod(F.xxhash64(F.lit(seed + 4), "db_id", "k"), F.lit(3000)).cast("int").alias("wait_time"),
-    )
+        F.concat(F.lit("session-"), F.col("k").cast("string")).alias("session"),
+    ).withColumn("fin", F.col("inicio") + F.make_dt_interval(secs=F.col("wait_time") / F.lit(1000) + F.lit(0.05)))
     slow = dbs.select("db_id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("g")).select(
         "db_id", (F.lit(600) + F.col("g") * 180).cast("decimal(14,3)").alias("duration_ms"),
         F.concat(F.lit("SELECT * FROM demo_slow_"), F.col("g").cast("string")).alias("query_text"),
+        (F.col("g") * 25).cast("bigint").alias("rows_returned"),
+        F.when(F.col("g") > 4, F.concat(F.lit("ix_demo_slow_"), F.col("g").cast("string"))).alias("index_used"),
+        F.to_json(F.struct(F.when(F.col("g") > 4, F.lit("Index Scan")).otherwise(F.lit("Seq Scan")).alias("Node Type"))).alias("execution_plan"),
     )
     return {"db_metrics": metrics, "tx_log": tx, "query_log": slow}
 

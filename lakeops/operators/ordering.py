@@ -127,8 +127,21 @@ def last_non_null(
     inclusive: bool,
     bucket: Column,
 ) -> DataFrame:
-    """Per key, the last non-null ``value`` in ``order`` before each row (``inclusive``: up to and
-    including it) - a carry-forward - without sending all rows of a key to one task.
+    """``carried_forward`` for one value."""
+    return carried_forward(df, keys, order, {value: out}, inclusive, bucket)
+
+
+def carried_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, str],
+    inclusive: bool,
+    bucket: Column,
+) -> DataFrame:
+    """Per key, the last non-null value in ``order`` before each row (``inclusive``: up to and
+    including it) without sending all rows of a key to one task. ``values`` maps each column to the
+    name of its result; all are carried in one pass.
 
     Rows are sliced by (key, ``bucket``), a monotone function of the order such as the day. Each
     slice carries forward within itself; the last non-null value of every slice (one row per
@@ -140,19 +153,18 @@ def last_non_null(
     staged = df.withColumn("_slice", bucket)
     frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    within = staged.withColumn("_within", F.last(value, ignorenulls=True).over(w))
-    last_in_slice = F.max(F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-    slice_last = (
-        staged.groupBy(*keys, "_slice")
-        .agg(last_in_slice.alias("_m"))
-        .select(*keys, "_slice", F.col("_m._v").alias("_slice_last"))
-    )
+    names = list(enumerate(values))
+    within = staged.withColumns({f"_within{i}": F.last(v, ignorenulls=True).over(w) for i, v in names})
+    last_in_slice = [
+        F.max(F.when(F.col(v).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(v).alias("_v")))).alias(f"_m{i}") for i, v in names
+    ]
+    slice_last = staged.groupBy(*keys, "_slice").agg(*last_in_slice)
     across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_last.select(*keys, "_slice", F.last("_slice_last", ignorenulls=True).over(across).alias("_carried"))
+    carried = slice_last.select(*keys, "_slice", *[F.last(f"_m{i}._v", ignorenulls=True).over(across).alias(f"_carried{i}") for i, _ in names])
     return (
         within.join(carried, [*keys, "_slice"], "left")
-        .withColumn(out, F.coalesce(F.col("_within"), F.col("_carried")))
-        .drop("_slice", "_within", "_carried")
+        .withColumns({out: F.coalesce(F.col(f"_within{i}"), F.col(f"_carried{i}")) for i, out in enumerate(values.values())})
+        .drop("_slice", *[f"{c}{i}" for i, _ in names for c in ("_within", "_carried")])
     )
 
 

@@ -55,7 +55,7 @@ def worst_replica_lag(samples: DataFrame) -> DataFrame:
                        F.col("sender_host"), F.col("id"))).alias("_w"),
         F.bool_and(F.col("standby_state").isNull()).alias("no_standby"),
         F.max("id").alias("_last_id"),
-        F.max_by("scenario_label", "id").alias("_label"),
+        F.max_by("scenario_label", F.when(F.col("scenario_label").isNotNull(), F.col("id"))).alias("_label"),
     )
     labelled = last_non_null(per_poll, ["primary_id"], ["captured_at", "_last_id"], "_label", "scenario", True, day_bucket("captured_at"))
     return labelled.select(

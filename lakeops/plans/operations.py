@@ -59,8 +59,8 @@ BACKED_UP_TABLES = ("db_connections", "query_log", "tx_log", "backup_history", "
 
 def backup_full_snapshot_to(spark: SparkSession, data_dir: str, folder: str, label: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Full backup of the fleet's control tables into ``folder``: a copy of each table, one
-    manifest row per table (14-day retention), and one row appended to the backup history kept
-    beside the copies."""
+    manifest row per table (14-day retention), one row appended to the backup history kept
+    beside the copies, and the list of the files written."""
     tables = {n: read_table(spark, data_dir, n) for n in BACKED_UP_TABLES}
     manifest = snapshots.backup_tables(spark, tables, f"{folder}/copies", "FULL", as_of, label)
     write_layer(manifest, f"{folder}/manifest")
@@ -68,6 +68,7 @@ def backup_full_snapshot_to(spark: SparkSession, data_dir: str, folder: str, lab
     base = _history(spark, data_dir).agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     row = snapshots.history_row(spark, manifest, int(base) + 1, 0, "FULL", f"{folder}/copies", as_of)
     row.write.mode("append").parquet(f"{folder}/backup_history")
+    write_layer(snapshots.copied_files(spark, f"{folder}/copies"), f"{folder}/files")
     return manifest
 
 
@@ -76,14 +77,16 @@ def backup_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artifact_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checksums of the files written by a full backup, as listed by the backup's manifest."""
+    """Checksums of the files of a new full backup."""
     folder = fresh_dir(spark, "backups/full")
-    manifest = backup_full_snapshot_to(spark, data_dir, folder)
-    listed = []
-    for row in manifest.select("path").collect():
-        listed.extend(spark.read.parquet(row["path"]).inputFiles())
-    files = spark.createDataFrame([(p,) for p in listed], "path string")
-    return snapshots.artifact_checksums(files, snapshots.file_checksums(spark, f"{folder}/copies"))
+    backup_full_snapshot_to(spark, data_dir, folder)
+    return backup_checksums(spark, folder)
+
+
+def backup_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of the files that the full backup in ``folder`` wrote, by the list made at backup
+    time: a file that has gone since is reported as missing."""
+    return snapshots.artifact_checksums(spark.read.parquet(f"{folder}/files"), snapshots.file_checksums(spark, f"{folder}/copies"))
 
 
 def restore_from_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,7 @@ def _latest(spark, d):
     return health.latest_graded(health.graded_samples(read_table(spark, d, "health_counters")))
 
 
-def _rule_hits(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
-    rules = alerts.rules_frame(spark)
+def _rule_hits(spark: SparkSession, data_dir: str, rules: DataFrame, as_of: dt.datetime) -> DataFrame:
     conns = read_table(spark, data_dir, "db_connections")
     latest = _latest(spark, data_dir)
     gaps = backups.backup_rpo_gap(_history(spark, data_dir))
@@ -167,14 +169,17 @@ def alert_backup_sla(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return alerts.alert_cooldown(_rule_hits(spark, data_dir, as_of), read_table(spark, data_dir, "alert_log"), as_of)
+    rules = alerts.rules_frame(spark)
+    return alerts.alert_cooldown(_rule_hits(spark, data_dir, rules, as_of), read_table(spark, data_dir, "alert_log"), rules, as_of)
 
 
-def alert_engine_run(spark: SparkSession, data_dir: str, alert_table: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """One engine cycle against the alert log at ``alert_table``: evaluate the enabled rules,
-    apply cooldown against that log, append the new OPEN alerts and return them."""
+def alert_engine_run(spark: SparkSession, data_dir: str, alert_table: str, as_of: dt.datetime = AS_OF, rules: DataFrame | None = None) -> DataFrame:
+    """One engine cycle against the alert log at ``alert_table``: evaluate the enabled ``rules`` (by
+    default the standard ones), apply cooldown against that log, append the new OPEN alerts and
+    return them."""
     log = spark.read.parquet(alert_table)
-    fresh = alerts.new_alerts(alerts.alert_cooldown(_rule_hits(spark, data_dir, as_of), log, as_of), alerts.rules_frame(spark), as_of)
+    rules = rules or alerts.rules_frame(spark)
+    fresh = alerts.new_alerts(alerts.alert_cooldown(_rule_hits(spark, data_dir, rules, as_of), log, rules, as_of), rules, as_of)
     staged = f"{alert_table}_new"
     write_layer(fresh, staged)
     fresh = spark.read.parquet(staged)
@@ -354,15 +359,21 @@ def generate_skewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return gen(read_table(spark, data_dir, "orders"), "o_orderkey")
 
 
+def _written_counts(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    for name, table in tables.items():
+        write_layer(table, f"{folder}/{name}")
+    return count_rows({name: spark.read.parquet(f"{folder}/{name}") for name in tables})
+
+
 def generate_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five loan-book tables, one user per customer; reported as row counts per table."""
+    """Write the five loan-book tables, one user per customer, and count the rows of each."""
     from lakeops.operators.generators import generate_loan_book as gen
 
-    return count_rows(gen(read_table(spark, data_dir, "customer"), "c_custkey"))
+    return _written_counts(spark, gen(read_table(spark, data_dir, "customer"), "c_custkey"), fresh_dir(spark, "generated/loan-book"))
 
 
 def generate_telemetry(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Demo telemetry for every registered database; reported as row counts per table."""
+    """Write demo telemetry for every registered database and count the rows of each table."""
     from lakeops.operators.generators import generate_telemetry as gen
 
-    return count_rows(gen(read_table(spark, data_dir, "db_connections"), as_of))
+    return _written_counts(spark, gen(read_table(spark, data_dir, "db_connections"), as_of), fresh_dir(spark, "generated/telemetry"))

@@ -320,15 +320,25 @@ VENTA_XML_SCHEMA = T.StructType(
 )
 
 
+def venta_elements(fleet_rows: DataFrame) -> DataFrame:
+    """The children of every well-formed ``venta`` element as their own text, so that a number such as
+    ``12,50`` is written as it came. ``fleet_rows`` are parsed records that keep their text."""
+    texts = {n.removeprefix("text_"): n for n in fleet_rows.columns if n.startswith("text_")}
+    return fleet_rows.filter("parsed").select(*[F.col(texts.get(f.name, f.name)).alias(f.name) for f in VENTA_XML_SCHEMA.fields])
+
+
 def export_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three feeds as raw files (headed CSV, JSON lines, XML documents of ``venta``
-    elements) and count what reads back."""
+    return export_raw_feeds_to(spark, data_dir, fresh_dir(spark, "raw"))
+
+
+def export_raw_feeds_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write the three feeds as raw files below ``root`` (headed CSV, JSON lines, XML documents of
+    ``venta`` elements) and count what reads back."""
     pos, web, fleet = _feeds(spark, data_dir)
-    root = fresh_dir(spark, "raw")
     files.write_csv_exact(pos, f"{root}/csv")
     files.write_json_lines(web, f"{root}/jsonl")
-    fleet_rows = parse_fleet_xml(fleet)
-    good = fleet_rows.filter("parsed").select(*[F.col(f.name).cast("string").alias(f.name) for f in VENTA_XML_SCHEMA.fields])
+    fleet_rows = parse_fleet_xml(fleet, keep_text=True)
+    good = venta_elements(fleet_rows)
     files.write_xml_document(good, f"{root}/xml", "telemetria_flota", "venta")
     csv_back = files.read_csv_exact(spark, f"{root}/csv", pos.schema)
     json_back = spark.read.text(f"{root}/jsonl")

@@ -314,12 +314,11 @@ def stream_alerts(
     rules_path: str,
     alert_table: str,
     root: str,
-    cooldown_sec: int = 300,
     every: str | None = None,
 ) -> StreamingQuery | None:
     """The alert engine as a stream over health counters: on every trigger the rules are read
     again from ``rules_path`` (edits apply without a restart), the newest sample per database so
-    far is updated, all rules are evaluated at the batch's latest capture time, cooldown is checked
+    far is updated, all rules are evaluated at the batch's latest capture time, their cooldown is checked
     against the alerts already in ``alert_table``, and new OPEN alerts are appended to it.
     ``fleet`` holds the deadlock_events, lag_samples and backup_history tables. With ``every``
     (e.g. '45 seconds') the running query is returned; otherwise it processes what is
@@ -357,7 +356,7 @@ def stream_alerts(
         log = s.read.parquet(alert_table)
         if "batch_id" in log.columns:
             log = log.filter(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
-        new = alerts.new_alerts(alerts.alert_cooldown(hits, log, as_of, cooldown_sec), rules, as_of)
+        new = alerts.new_alerts(alerts.alert_cooldown(hits, log, rules, as_of), rules, as_of)
         new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{alert_table}/batch_id={batch_id}")
 
     writer = source(spark, counters_folder, schema).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoint")

@@ -285,7 +285,7 @@ def test_cooldown_matches_null_databases(spark):
          (1, 8, "ACKNOWLEDGED", AS_OF - dt.timedelta(seconds=400))],
         "rule_id bigint, db_id bigint, status string, triggered_at timestamp",
     )
-    assert rows(alerts.alert_cooldown(hits, log, AS_OF).select("rule_id", "db_id"), "db_id") == [(1, 7), (1, 8)]
+    assert rows(alerts.alert_cooldown(hits, log, alerts.rules_frame(spark), AS_OF).select("rule_id", "db_id"), "db_id") == [(1, 7), (1, 8)]
 
 
 def test_sustained_breach_fires_after_hold(spark):
