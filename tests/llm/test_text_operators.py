@@ -86,7 +86,9 @@ def test_toxicity_learns_folded_terms(spark):
 
 def test_personal_data_spans(spark):
     def plain(text):
-        digits = lambda s: re.sub("[^0-9]", "", s)
+        def digits(s):
+            return re.sub("[^0-9]", "", s)
+
         out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
         out += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m[0].split("."))) <= 255]
         out += [("card", *m.span()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 14 <= len(digits(m[0])) <= 19 and pii.luhn(digits(m[0]))]
