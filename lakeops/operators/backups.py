@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions.timefns import in_window, seconds_between, ts_lit
-from lakeops.operators.ordering import day_bucket, last_non_null
+from lakeops.operators.ordering import carried_forward, day_bucket, last_non_null
 
 def _unpurged() -> Column:
     return ~F.col("purged").eqNullSafe(True)
@@ -67,8 +67,7 @@ def backup_lineage(history: DataFrame) -> DataFrame:
         "*", F.when(_usable_full(), F.col("id")).alias("_full_here"), F.when(_has_local(), F.col("id")).alias("_local_here")
     )
     days = day_bucket("created_at")
-    staged = last_non_null(kept, ["db_id"], ["created_at", "id"], "_full_here", "_full", False, days)
-    staged = last_non_null(staged, ["db_id"], ["created_at", "id"], "_local_here", "_prev", False, days)
+    staged = carried_forward(kept, ["db_id"], ["created_at", "id"], {"_full_here": "_full", "_local_here": "_prev"}, False, days)
     depends = F.when(F.col("kind") == "DIFF", F.col("_full")).when(F.col("kind") == "INC", F.col("_prev"))
     base = F.when(F.col("kind") != "FULL", F.col("_full"))
     return staged.filter((F.col("kind") == "FULL") | F.col("_full").isNotNull()).select(
