@@ -127,9 +127,12 @@ def quality_filter(spark: SparkSession, data_dir: str, max_qty: int | None = Non
 
 
 def silver_sales_build_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the silver table at ``path`` (overwrite) and return it read back."""
+    """Write the silver table at ``path`` (overwrite) and return it read back. The surviving rows per
+    source are reported beside it, at ``<path>_by_source``."""
     files.write_layer(silver(spark, data_dir), path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    files.write_layer(sales.rows_by_source(written), f"{path}_by_source")
+    return written
 
 
 def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:

@@ -168,3 +168,9 @@ def test_routing_carries_states_over_days(spark):
     assert rows(report.select("id", "served_by", "served"), "id") == [
         (0, "primary", 3), (1, "replica", 3), (2, "replica", 3), (3, "unavailable", 3), (4, "unavailable", 3), (9, "primary", 1),
     ]
+
+
+def test_silver_reports_its_sources(spark, tiny, tmp_path):
+    built = sales.silver_sales_build_to(spark, tiny, str(tmp_path / "silver"))
+    report = {r.fuente: r.filas for r in spark.read.parquet(str(tmp_path / "silver_by_source")).collect()}
+    assert len(report) == 3 and sum(report.values()) == built.count()
