@@ -6,8 +6,8 @@ A byte goes if it lies in a string of LENGTH bytes that also occurs in a documen
   equal strings are marked at the same place. Anchors are dealt out by hash to find those that several
   documents share; most of the text has none of these.
 * Fragments: around each shared anchor, the text that strings with this anchor can cover is dealt out by
-  the anchor. Equal fragments count once, for their smallest document. Those that share half of their
-  surroundings with another are joined, and a suffix array brings their equal strings together.
+  the anchor. Equal fragments count once, for their smallest document. Those that share most of a
+  string with another document's are joined, and a suffix array brings their equal strings together.
 * Every document gets its spans back and is cut.
 """
 
@@ -29,8 +29,9 @@ LENGTH = 50
 ANCHOR = 20
 REACH = LENGTH - ANCHOR  # bytes on either side of an anchor that a string with it can cover
 WIDTH = ANCHOR + 2 * REACH
+STEP = 3  # divides REACH
 BLOCK = 1 << 22  # bytes of text whose anchors travel together
-JOINED = 1 << 20  # bytes of fragments in one suffix array
+JOINED = 1 << 16  # bytes of fragments in one suffix array: small enough for a processor's cache
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 POWERS = np.array([pow(int(BASE), ANCHOR - 1 - i, 1 << 64) for i in range(ANCHOR)], np.uint64)
 
@@ -140,21 +141,31 @@ def _fragments(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return sliding_window_view(padded, WIDTH)[at]
 
 
+def _surroundings(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of the bytes that all strings beginning at ``start`` to ``start + STEP`` cover: fragments
+    with an equal string there agree in them."""
+    heads = [np.zeros(len(rows), np.uint64)]
+    for column in rows.T:
+        heads.append(heads[-1] * BASE + column)
+    for start in range(0, REACH, STEP):
+        yield start, heads[start + LENGTH] - heads[start + STEP] * np.uint64(pow(int(BASE), LENGTH - STEP, 1 << 64))
+
+
 def _earliest(rows: np.ndarray, docs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For distinct fragments the smallest document of every string: [fragment, start in fragment]."""
     starts = np.arange(REACH + 1)
     valid = (starts >= REACH - left[:, None]) & (starts <= right[:, None])
     own = np.where(valid, docs[:, None], np.iinfo(np.int64).max)
-    # Equal strings reach at least half of REACH to one side of the anchor.
-    half, near = REACH // 2, np.zeros(len(rows), bool)
-    for side in (rows[:, REACH - half : REACH + ANCHOR], rows[:, REACH : REACH + ANCHOR + half]):
-        keys = np.ascontiguousarray(side).view(f"V{side.shape[1]}").ravel()
+    first, last = np.full(len(rows), WIDTH), np.full(len(rows), -1)  # where strings with a partner may begin
+    for start, keys in _surroundings(rows):
         _, which = np.unique(keys, return_inverse=True)
         low, high = np.full(len(rows), np.iinfo(np.int64).max), np.full(len(rows), np.iinfo(np.int64).min)
         np.minimum.at(low, which, docs)
         np.maximum.at(high, which, docs)
-        near |= (low < high)[which]  # one document's own repeats take nothing from it
-    chosen = np.flatnonzero(near)
+        near = (low < high)[which]  # one document's own repeats take nothing from it
+        first[near] = np.minimum(first[near], start)
+        last[near] = start + STEP
+    chosen = np.flatnonzero(last >= 0)
     if not len(chosen):
         return own
     middle = np.ascontiguousarray(rows[chosen][:, REACH : REACH + ANCHOR]).view(f"V{ANCHOR}").ravel()
@@ -168,9 +179,11 @@ def _earliest(rows: np.ndarray, docs: np.ndarray, left: np.ndarray, right: np.nd
         # All strings in question run over their anchor, so a short number can stand for it.
         code = (np.searchsorted(borders, np.arange(start, end), "right") - np.searchsorted(borders, start, "right")).astype(">u2")
         short = np.concatenate([rows[block, :REACH], code.view(np.uint8).reshape(-1, 2), rows[block, REACH + ANCHOR :]], axis=1)
-        order = np.array(suffix_array(short.tobytes()))
+        column = np.arange(short.shape[1])
+        kept = (column >= first[block, None]) & (column < last[block, None] + LENGTH - ANCHOR + 2)
+        order = np.flatnonzero(kept)[np.array(suffix_array(short[kept].tobytes()))]
         row, offset = np.divmod(order, short.shape[1])
-        fits = offset <= REACH
+        fits = offset <= last[block[row]]
         fits[fits] = valid[block[row[fits]], offset[fits]]
         row, offset = row[fits], offset[fits]
         order = row * WIDTH + offset
