@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions.timefns import ts_lit
@@ -220,3 +220,19 @@ def webhook_alerts(payloads: DataFrame) -> DataFrame:
         F.try_element_at(F.col("a.labels"), F.lit("alertname")).alias("alertname"),
         F.lit("OPEN").alias("status"),
     )
+
+
+RULE_SETTINGS = ("enabled", "threshold_num", "window_minutes", "severity", "action", "cooldown_sec")
+
+
+def alert_rule_versions(control_changes: DataFrame) -> DataFrame:
+    """The settings of each alert rule after every edit, valid until the rule's next edit. A setting that
+    an edit leaves null keeps its value."""
+    edits = Window.partitionBy("rule_id").orderBy("changed_at", "id")
+    so_far = edits.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return control_changes.filter("kind = 'RULE' and rule_id is not null").select(
+        "id", "rule_id", "code", "metric_source",
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in RULE_SETTINGS],
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(edits).alias("valid_to"),
+    )

@@ -114,3 +114,14 @@ def heatmap_pivot(heatmap: DataFrame) -> DataFrame:
 def recent_rows(df: DataFrame, ts: str, n: int, columns: list[str]) -> DataFrame:
     """The n newest rows by (ts, id), newest first."""
     return df.orderBy(F.desc(ts), F.desc("id")).limit(n).select(*columns)
+
+
+def session_lock_counts(monitor_log: DataFrame) -> DataFrame:
+    """Per database and activity poll: sessions, those idle in transaction (in any case, aborted ones
+    too) and locks. Rows without a database are background processes and locks on shared objects."""
+    session = F.col("kind") == "SESSION"
+    return monitor_log.filter(F.col("kind").isin("SESSION", "LOCK")).groupBy("db_id", F.col("noted_at").alias("poll_time")).agg(
+        F.count_if(session).alias("sessions"),
+        F.count_if(session & F.col("state").ilike("idle in transaction%")).alias("idle_in_transaction"),
+        F.count_if(~session).alias("locks"),
+    )

@@ -198,18 +198,3 @@ def generate_telemetry(databases: DataFrame, as_of: dt.datetime, seed: int = 42)
         F.to_json(F.struct(F.when(F.col("g") > 4, F.lit("Index Scan")).otherwise(F.lit("Seq Scan")).alias("Node Type"))).alias("execution_plan"),
     )
     return {"db_metrics": metrics, "tx_log": tx, "query_log": slow}
-
-
-def session_lock_counts(sessions: DataFrame, locks: DataFrame) -> DataFrame:
-    """Per database and poll: sessions, sessions whose state starts with 'idle in transaction'
-    (any case), and locks; the two snapshots are aggregated before they are joined."""
-    s = sessions.groupBy("db_id", "poll_time").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("state").ilike("idle in transaction%")).alias("idle_in_transaction")
-    )
-    lk = locks.groupBy("db_id", "poll_time").agg(F.count(F.lit(1)).alias("locks"))
-    return s.join(lk, ["db_id", "poll_time"], "full_outer").select(
-        "db_id", "poll_time",
-        F.coalesce("sessions", F.lit(0)).alias("sessions"),
-        F.coalesce("idle_in_transaction", F.lit(0)).alias("idle_in_transaction"),
-        F.coalesce("locks", F.lit(0)).alias("locks"),
-    )

@@ -47,24 +47,26 @@ def graded_lag(samples: DataFrame, t: LagThresholds = LagThresholds()) -> DataFr
     )
 
 
-def worst_replica_lag(samples: DataFrame) -> DataFrame:
-    """Per poll (primary, capture time): the standby with the most lag, nulls last and null as 0,
-    with the latest scenario label; a poll with no standby gives lag 0."""
-    per_poll = samples.groupBy("primary_id", "captured_at").agg(
-        F.max(F.struct(F.col("lag_seconds").isNotNull().alias("_has"), F.coalesce("lag_seconds", F.lit(0.0)).alias("_lag"),
-                       F.col("sender_host"), F.col("id"))).alias("_w"),
-        F.bool_and(F.col("standby_state").isNull()).alias("no_standby"),
-        F.max("id").alias("_last_id"),
-        F.max_by("scenario_label", F.when(F.col("scenario_label").isNotNull(), F.col("id"))).alias("_label"),
+def worst_replica_lag(monitor_log: DataFrame) -> DataFrame:
+    """Per replication poll the standby with the most lag (unknown lags last, equal ones by id), with the
+    scenario that last started on the primary by then. A poll that no standby answered has lag 0."""
+    worst = monitor_log.filter("kind = 'STANDBY'").groupBy(F.col("poll_id").alias("id")).agg(
+        F.max(F.struct("replay_lag_sec", (-F.col("id")).alias("earliest"), "state", "client_addr")).alias("_worst")
     )
-    labelled = last_non_null(per_poll, ["primary_id"], ["captured_at", "_last_id"], "_label", "scenario", True, day_bucket("captured_at"))
-    return labelled.select(
-        "primary_id",
-        "captured_at",
-        F.col("_w._lag").alias("worst_lag_sec"),
-        F.col("_w.sender_host").alias("sender_host"),
-        "no_standby",
-        "scenario",
+    is_poll = F.col("kind") == "POLL"
+    timeline = monitor_log.filter(is_poll | ((F.col("kind") == "SCENARIO") & F.col("db_id").isNotNull())).select(
+        "id", "db_id", "noted_at", is_poll.alias("is_poll"), F.when(~is_poll, F.struct("scenario")).alias("_started")
+    )
+    labelled = last_non_null(timeline, ["db_id"], ["noted_at", "is_poll", "id"], "_started", "_running", True, day_bucket("noted_at"))
+    answered = F.col("_worst").isNotNull()
+    return labelled.filter("is_poll").join(worst, "id", "left").select(
+        "id",
+        F.col("db_id").alias("primary_id"),
+        F.col("noted_at").alias("polled_at"),
+        F.coalesce("_worst.replay_lag_sec", F.lit(0.0)).alias("lag_seconds"),
+        F.when(answered, F.col("_worst.state")).otherwise("no_standby").alias("standby_state"),
+        F.when(answered, F.coalesce(F.substring_index("_worst.client_addr", "/", 1), F.lit("unknown"))).alias("sender_host"),
+        F.col("_running.scenario").alias("scenario_label"),
     )
 
 

@@ -6,7 +6,7 @@ displace a valid one; the order of steps is therefore part of the semantics and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import parse_iso_date, title_case, to_double, to_long, to_truncated_int
@@ -69,23 +69,23 @@ def _common(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def normalize_pos(pos_feed: DataFrame) -> DataFrame:
-    """Shop rows in the common sale shape (fuente 'csv'); all rows kept."""
+def normalize_pos(pos_feed: DataFrame, *extra: Column) -> DataFrame:
+    """Shop rows in the common sale shape (fuente 'csv') and ``extra`` columns; all rows kept."""
     cols = _common(pos_feed)
     cols.update(sucursal=F.col("sucursal"), canal=F.col("canal"), metodo_pago=F.col("metodo_pago"))
-    return pos_feed.select(*_typed_sale("csv", cols))
+    return pos_feed.select(*_typed_sale("csv", cols), *extra)
 
 
-def normalize_web(web_lines: DataFrame) -> DataFrame:
+def normalize_web(web_lines: DataFrame, *extra: Column) -> DataFrame:
     """Parsed web lines (output of ``parse_web_lines`` with ``keep_text``) in the sale shape, without ``sucursal``."""
     cols = _common(web_lines)
     cols.update(canal=F.col("canal"), metodo_pago=F.col("metodo_pago"))
     if "text_cantidad" in web_lines.columns:
         cols.update(cantidad=to_truncated_int(F.col("text_cantidad"), "int"))
-    return web_lines.filter(F.col("parsed")).select(*_typed_sale("json", cols))
+    return web_lines.filter(F.col("parsed")).select(*_typed_sale("json", cols), *extra)
 
 
-def normalize_fleet(fleet_rows: DataFrame) -> DataFrame:
+def normalize_fleet(fleet_rows: DataFrame, *extra: Column) -> DataFrame:
     """Parsed fleet elements (output of ``parse_fleet_xml`` with ``keep_text``) in the sale shape;
     numbers follow the common rules on the element text. The fleet feed has no branch, channel
     or payment method."""
@@ -97,7 +97,7 @@ def normalize_fleet(fleet_rows: DataFrame) -> DataFrame:
             cantidad=to_truncated_int(F.col("text_cantidad"), "int"),
             precio_unitario=to_double(F.col("text_precio_unitario")),
         )
-    return fleet_rows.filter(F.col("parsed")).select(*_typed_sale("xml", cols))
+    return fleet_rows.filter(F.col("parsed")).select(*_typed_sale("xml", cols), *extra)
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:
@@ -121,6 +121,11 @@ def normalize_source(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataF
     return union_sources(*normalized_feeds(pos_feed, web_feed, fleet_feed))
 
 
+def _source_rank() -> Column:
+    rank = F.create_map(*[x for k, v in SOURCE_RANK.items() for x in (F.lit(k), F.lit(v))])[F.col("fuente")]
+    return F.coalesce(rank, F.lit(len(SOURCE_RANK)))
+
+
 def dedup_sales(sales: DataFrame) -> DataFrame:
     """One row per non-null ``id_venta``. Survivor: csv, then json, then xml; within a feed the row
     that is smallest in the remaining columns (column order, ascending, nulls last).
@@ -128,8 +133,7 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     Implemented as an aggregation of a struct key, so Spark combines map-side before the shuffle and
     a sale id repeated in a large share of the rows does not overload one task.
     """
-    rank = F.create_map(*[x for k, v in SOURCE_RANK.items() for x in (F.lit(k), F.lit(v))])[F.col("fuente")]
-    order_fields: list[Column] = [F.coalesce(rank, F.lit(len(SOURCE_RANK))).alias("k_src")]
+    order_fields: list[Column] = [_source_rank().alias("k_src")]
     for i, name in enumerate(SALE_COLUMNS[2:]):
         order_fields.append(F.col(name).isNull().alias(f"k_null{i}"))
         order_fields.append(F.col(name).alias(f"k_val{i}"))
@@ -143,9 +147,10 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def standardize_sales(sales: DataFrame) -> DataFrame:
+def standardize_sales(sales: DataFrame, *extra: str) -> DataFrame:
     """Trim and title-case country and category, trim branch and product, add the sale total
-    (half-up to cents, exact decimal arithmetic), year and month. No row is removed."""
+    (half-up to cents, exact decimal arithmetic), year and month. No row is removed; ``extra``
+    columns are kept as they are."""
     quantity = F.col("cantidad").cast("decimal(12,0)")
     price = F.col("precio_unitario").try_cast("decimal(24,6)")
     total = F.round(quantity * price, 2).try_cast("decimal(18,2)")
@@ -165,6 +170,7 @@ def standardize_sales(sales: DataFrame) -> DataFrame:
         total.alias("total_venta"),
         F.year("fecha").alias("anio"),
         F.month("fecha").alias("mes"),
+        *extra,
     )
 
 
@@ -185,3 +191,52 @@ def silver_sales(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataFrame
 def rows_by_source(silver: DataFrame) -> DataFrame:
     """Surviving silver rows per source feed."""
     return silver.groupBy("fuente").agg(F.count(F.lit(1)).alias("filas"))
+
+
+def month_close_restatement(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataFrame) -> DataFrame:
+    """Sales and revenue of each month as known when it closed (at the start of the next one, UTC) and today.
+
+    A row was its sale's survivor at the close if it had landed by then and no copy that precedes it in the
+    order of ``dedup_sales`` had. One window over each sale's copies tells this for all months at once.
+    Fleet rows carry no landing time and count as there from the start.
+    """
+    landed = normalize_pos(pos_feed, F.unix_micros("loaded_at").alias("landed")).unionByName(
+        normalize_web(parse_web_lines(web_feed, keep_text=True), F.unix_micros("received_at").alias("landed")), allowMissingColumns=True
+    ).unionByName(normalize_fleet(parse_fleet_xml(fleet_feed, keep_text=True), F.lit(-(2**62)).alias("landed")), allowMissingColumns=True)
+    order = [_source_rank(), *[F.col(c).asc_nulls_last() for c in SALE_COLUMNS[2:]], F.col("landed")]
+    copies = Window.partitionBy("id_venta").orderBy(*order)
+    close = F.unix_date(F.add_months(F.trunc("fecha", "month"), 1)) * F.lit(86_400_000_000)
+    preceding = F.min("landed").over(copies.rowsBetween(Window.unboundedPreceding, -1))
+    judged = landed.filter("id_venta is not null").withColumns({"preceding": preceding, "now": F.row_number().over(copies) == 1}).withColumn(
+        "then", (F.col("landed") < close) & F.coalesce(F.col("preceding") >= close, F.lit(True))
+    )
+    sold = quality_filter(standardize_sales(judged.filter("now or then"), "now", "then"))
+    zero = F.lit(0).cast("decimal(18,2)")
+
+    def total(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(side), F.col("total_venta"))).cast("decimal(18,2)"), zero)
+
+    return sold.groupBy("anio", "mes").agg(
+        F.count_if("then").alias("ventas_cierre"), F.count_if("now").alias("ventas_actual"),
+        total("then").alias("total_cierre"), total("now").alias("total_actual"),
+    ).withColumn("diferencia", (F.col("total_actual") - F.col("total_cierre")).cast("decimal(18,2)"))
+
+
+def feed_quality_report(read: DataFrame, normalized: DataFrame, kept: DataFrame) -> DataFrame:
+    """Where each feed's records end: ``read`` has the feeds' input and unparsed rows (``fuente``, ``leidas``,
+    ``sin_parsear``), ``normalized`` all parsed rows and ``kept`` one row per sale id."""
+    no_date = F.col("fecha").isNull()
+    bad_quantity = ~F.coalesce(F.col("cantidad") > 0, F.lit(False))
+    bad_price = ~F.coalesce(F.col("precio_unitario") > 0, F.lit(False))
+    parsed = normalized.groupBy("fuente").agg(F.count_if(F.col("id_venta").isNull()).alias("sin_id"), F.count("id_venta").alias("con_id"))
+    ends = kept.groupBy("fuente").agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(no_date).alias("sin_fecha"),
+        F.count_if(~no_date & bad_quantity).alias("mala_cantidad"),
+        F.count_if(~no_date & ~bad_quantity & bad_price).alias("mal_precio"),
+        F.count_if(~no_date & ~bad_quantity & ~bad_price).alias("vigentes"),
+    )
+    joined = read.join(parsed, "fuente", "left").join(ends, "fuente", "left").na.fill(0)
+    return joined.select(
+        "fuente", "leidas", "sin_parsear", "sin_id", (F.col("con_id") - F.col("kept")).alias("repetidas"), "sin_fecha", "mala_cantidad", "mal_precio", "vigentes"
+    )

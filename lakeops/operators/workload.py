@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from lakeops.functions import half_up, strip_blanks
-from lakeops.operators.ordering import latest_per_key
+from lakeops.operators.ordering import day_bucket, latest_per_key
 from lakeops.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -285,3 +285,43 @@ def enriched_statements(query_log: DataFrame) -> DataFrame:
         F.coalesce(is_explainable(F.col("query_text")), F.lit(False)).alias("explainable"),
         F.substring("query_text", 1, 200).alias("preview"),
     )
+
+
+def tuning_followup(query_fixes: DataFrame, query_log: DataFrame, days: int = 7) -> DataFrame:
+    """Per tuning attempt the runs of its statement and their mean duration in the ``days`` before and after.
+
+    Running totals over each statement's runs are read off at the three edges of an attempt's two periods,
+    so runs and attempts are never paired. Totals are kept per statement and day, so that a busy statement
+    spreads over many tasks.
+    """
+    statement = ["db_id", "source_queryid"]
+    log = query_log.filter("source_queryid is not null")
+    runs = log.select(*statement, F.col("created_at").alias("at"), F.lit(1).alias("n"), F.col("duration_ms").alias("ms"))
+    attempts = query_fixes.select(F.col("id").alias("fix_id"), F.col("query_log_id").alias("id"), "created_at")
+    edges = attempts.join(log.select("id", *statement), "id").select(
+        *statement, "fix_id", F.explode(F.array(F.lit(-days), F.lit(0), F.lit(days))).alias("edge"), "created_at"
+    )
+    edges = edges.withColumn("at", F.col("created_at") + F.make_dt_interval("edge")).drop("created_at")
+    timeline = runs.unionByName(edges, allowMissingColumns=True).withColumn("day", day_bucket("at"))
+    # An edge comes before the runs of its own instant.
+    within = Window.partitionBy(*statement, "day").orderBy("at", F.col("n").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*statement).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = timeline.groupBy(*statement, "day").agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"))
+    by_day = by_day.select(*statement, "day", F.sum("n").over(earlier).alias("n_earlier"), F.sum("ms").over(earlier).alias("ms_earlier"))
+    totals = timeline.withColumns({"n_day": F.sum("n").over(within), "ms_day": F.sum("ms").over(within)}).filter("fix_id is not null")
+    totals = totals.join(by_day, [*statement, "day"])
+
+    def total(of: str, edge: int):
+        both = F.coalesce(f"{of}_day", F.lit(0)) + F.coalesce(f"{of}_earlier", F.lit(0))
+        return F.max(F.when(F.col("edge") == edge, both))
+
+    periods = totals.groupBy("fix_id").agg(
+        (total("n", 0) - total("n", -days)).alias("runs_before"), (total("n", days) - total("n", 0)).alias("runs_after"),
+        (total("ms", 0) - total("ms", -days)).cast("double").alias("before"), (total("ms", days) - total("ms", 0)).cast("double").alias("after"),
+    )
+    followed = attempts.join(periods, "fix_id", "left").select(
+        "fix_id", F.col("id").alias("query_log_id"),
+        F.coalesce("runs_before", F.lit(0)).cast("bigint").alias("runs_before"), F.coalesce("runs_after", F.lit(0)).cast("bigint").alias("runs_after"),
+        F.try_divide("before", "runs_before").alias("mean_before_ms"), F.try_divide("after", "runs_after").alias("mean_after_ms"),
+    )
+    return followed.withColumn("gain_pct", F.try_divide(100 * (F.col("mean_before_ms") - F.col("mean_after_ms")), F.col("mean_before_ms")))

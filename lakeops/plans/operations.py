@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.operators import alerts, backups, health, replication, snapshots
+from lakeops.operators import alerts, backups, health, replication, snapshots, trips
 from lakeops.operators.tables import table_row_counts as count_rows
 from lakeops.plans.fleet import AS_OF
 from lakeops.session import fresh_dir
@@ -238,7 +238,23 @@ def replication_monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_replica_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replication.worst_replica_lag(_lag(spark, data_dir))
+    return replication.worst_replica_lag(read_table(spark, data_dir, "monitor_log"))
+
+
+def alert_rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alert_rule_versions(read_table(spark, data_dir, "control_changes"))
+
+
+def webhook_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    payloads = read_table(spark, data_dir, "webhook_payloads")
+    return alerts.webhook_alerts(payloads.select(F.col("id").alias("payload_id"), "payload"))
+
+
+def failover_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard requests routed by the logged state of the shard's nodes, with the requests each shard served."""
+    log = read_table(spark, data_dir, "shard_log").withColumnRenamed("logged_at", "ts")
+    nodes = log.filter("kind in ('UP', 'DOWN')").select("shard", F.lower("node_role").alias("role"), "ts", (F.col("kind") == "UP").alias("up"))
+    return trips.routing_report(trips.failover_routing(log.filter("kind = 'REQUEST'").select("id", "shard", "ts"), nodes))
 
 
 def lag_history(spark: SparkSession, data_dir: str, n: int = 120) -> DataFrame:

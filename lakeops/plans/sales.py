@@ -135,6 +135,30 @@ def silver_sales_build_to(spark: SparkSession, data_dir: str, path: str) -> Data
     return written
 
 
+def feed_quality_report_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the silver table at ``path`` and beside it, at ``<path>_quality``, where each feed lost records."""
+    pos, web, fleet = _feeds(spark, data_dir)
+    normalized = cut_lineage(sales.normalize_source(pos, web, fleet))
+    kept = cut_lineage(sales.dedup_sales(normalized))
+    files.write_layer(sales.quality_filter(sales.standardize_sales(kept)), path)
+    feeds = {"csv": pos.select(F.lit(True).alias("parsed")), "json": parse_web_lines(web), "xml": parse_fleet_xml(fleet)}
+    counts = [
+        rows.agg(F.lit(fuente).alias("fuente"), F.count(F.lit(1)).alias("leidas"), F.count_if(~F.col("parsed")).alias("sin_parsear"))
+        for fuente, rows in feeds.items()
+    ]
+    read = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    files.write_layer(sales.feed_quality_report(read, normalized, kept), f"{path}_quality")
+    return spark.read.parquet(f"{path}_quality")
+
+
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality_report_to(spark, data_dir, fresh_dir(spark, "lakehouse/silver/sales_clean"))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.month_close_restatement(*_feeds(spark, data_dir))
+
+
 def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales from the bronze tables under ``root`` (no raw record is parsed again)."""
     pos = spark.read.parquet(f"{root}/bronze/sales_csv")

@@ -140,3 +140,11 @@ def heatmap_pivot(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
 
 def recent_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return concurrency.recent_rows(_tx(spark, data_dir), "fin", n, ["id", "db_id", "session", "lock_type", "fin"])
+
+
+def session_lock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.session_lock_counts(read_table(spark, data_dir, "monitor_log"))
+
+
+def tuning_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.tuning_followup(read_table(spark, data_dir, "query_fixes"), read_table(spark, data_dir, "query_log"))

@@ -15,7 +15,7 @@ from lakeops.plans.reference_sql import reference_sql
 
 TABLES = [
     "pos_feed", "web_feed", "fleet_feed", "db_connections", "health_counters", "query_log", "query_fixes",
-    "tx_log", "deadlock_events", "backup_history", "lag_samples", "alert_log", "orders", "customer", "events",
+    "tx_log", "deadlock_events", "backup_history", "lag_samples", "alert_log", "monitor_log", "control_changes", "orders", "customer", "events",
 ]
 
 

@@ -8,7 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lakeops.operators import analysis, marts, ordering, sales
+from lakeops.plans import sales as jobs
 from lakeops.sources.feeds import parse_fleet_xml, parse_web_lines
+from lakeops.sources.tables import read_table
 from tests.conftest import rows
 
 POS_SCHEMA = (
@@ -227,3 +229,21 @@ def test_silver_from_bronze_equals_silver_from_feeds(spark, tiny):
     a = silver_from_bronze(spark, root)
     b = silver(spark, tiny)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_month_close_equals_silver_of_what_had_landed(spark, tiny):
+    pos, web, fleet = (read_table(spark, tiny, n) for n in ("pos_feed", "web_feed", "fleet_feed"))
+    report = {(r.anio, r.mes): r for r in sales.month_close_restatement(pos, web, fleet).collect()}
+    for year, month, close in ((2025, 2, "2025-03-01"), (2025, 12, "2026-01-01")):
+        then = sales.silver_sales(pos.filter(F.col("loaded_at") < close), web.filter(F.col("received_at") < close), fleet)
+        for silver, count, total in ((then, "ventas_cierre", "total_cierre"), (sales.silver_sales(pos, web, fleet), "ventas_actual", "total_actual")):
+            expected = silver.filter((F.col("anio") == year) & (F.col("mes") == month)).agg(F.count("id_venta"), F.sum("total_venta")).first()
+            assert (report[year, month][count], report[year, month][total]) == tuple(expected)
+
+
+def test_feed_quality_counts_every_record_once(spark, tiny):
+    report = jobs.feed_quality_report(spark, tiny).collect()
+    assert [r.fuente for r in sorted(report)] == ["csv", "json", "xml"]
+    assert all(r.leidas == sum(r[2:]) for r in report)
+    survivors = {r.fuente: r.filas for r in jobs.rows_by_source(spark, tiny).collect()}
+    assert {r.fuente: r.vigentes for r in report if r.vigentes} == survivors

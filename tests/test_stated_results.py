@@ -45,13 +45,18 @@ def test_sale_and_product_rankings(silver):
 
 
 def test_worst_lag_of_each_poll(spark):
-    t0, t1 = ago(hours=2), ago(hours=1)
-    samples = spark.createDataFrame(
-        [(1, 1, t0, 5.0, "a", "streaming", "load"), (2, 1, t0, None, "b", "streaming", None), (3, 1, t1, None, None, None, None)],
-        "id long, primary_id long, captured_at timestamp, lag_seconds double, sender_host string, standby_state string, scenario_label string",
+    t0, t1, t2 = ago(hours=3), ago(hours=2), ago(hours=1)
+    log = spark.createDataFrame(
+        [
+            (1, "POLL", 1, t0, None, None, None, None, None), (2, "POLL", 1, t2, None, None, None, None, None), (3, "SCENARIO", 1, t1, None, None, None, None, "load"),
+            (4, "STANDBY", 1, t2, 2, "b/32", "streaming", 5.0, None), (5, "STANDBY", 1, t2, 2, "c", "catchup", 5.0, None), (6, "STANDBY", 1, t2, 2, "d", "x", None, None),
+            (7, "POLL", 2, t2, None, None, None, None, None), (8, "STANDBY", 2, t2, 7, None, None, None, None),
+        ],
+        "id long, kind string, db_id long, noted_at timestamp, poll_id long, client_addr string, state string, replay_lag_sec double, scenario string",
     )
-    got = rows(replication.worst_replica_lag(samples), "captured_at")
-    assert got == [(1, t0, 5.0, "a", False, "load"), (1, t1, 0.0, None, True, "load")]
+    assert rows(replication.worst_replica_lag(log), "id") == [
+        (1, 1, t0, 0.0, "no_standby", None, None), (2, 1, t2, 5.0, "streaming", "b", "load"), (7, 2, t2, 0.0, None, "unknown", None),
+    ]
 
 
 def test_dashboard_counts_its_windows(spark):
