@@ -30,6 +30,7 @@ ANCHOR = 20
 REACH = LENGTH - ANCHOR  # bytes on either side of an anchor that a string with it can cover
 WIDTH = ANCHOR + 2 * REACH
 STEP = 3  # divides REACH
+STRETCH = 1 << 18  # bytes of text hashed at once
 BLOCK = 1 << 22  # bytes of text whose anchors travel together
 JOINED = 1 << 16  # bytes of fragments in one suffix array: small enough for a processor's cache
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -57,8 +58,17 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's anchors."""
+def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and hashes of a text's anchors, a stretch of the text at a time. Whether a place is an
+    anchor depends on the hashes up to REACH places away, so stretches overlap by that much."""
+    for begin in range(0, len(data), STRETCH):
+        since = max(begin - REACH, 0)
+        at, hashes = _anchors_of(data[since : begin + STRETCH + REACH + ANCHOR - 1])
+        own = (at >= begin - since) & (at < begin - since + STRETCH)
+        yield at[own] + since, hashes[own]
+
+
+def _anchors_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = _hashes(data)
@@ -101,19 +111,23 @@ def _by_document(docs: np.ndarray, columns: list[np.ndarray], names: list[str])
     return pa.RecordBatch.from_arrays([pa.array(ids), *cells], ["doc_id", *names])
 
 
-def shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
+def _utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
+
+
+def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
     """``doc_id`` and ``at`` (packed positions) of anchors that occur in several documents."""
 
     def mark(batches):
         held, size = [], 0
         for batch in batches:
-            for doc, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                at, hashes = anchors(np.frombuffer(zstandard.decompress(data.as_py()), np.uint8))
-                held.append((hashes, np.full(len(at), doc), at.astype(np.int32)))
-                size += len(at)
-                if size > BLOCK // 16:
-                    yield from deal(held)
-                    held, size = [], 0
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                for at, hashes in anchors(np.frombuffer(_utf8(text.as_py()), np.uint8)):
+                    held.append((hashes, np.full(len(at), doc), at.astype(np.int32)))
+                    size += len(at)
+                    if size > BLOCK // 16:
+                        yield from deal(held)
+                        held, size = [], 0
         if size:
             yield from deal(held)
 
@@ -132,7 +146,7 @@ def shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
             if several.any():
                 yield _by_document(docs[several], [at[several]], ["at"])
 
-    dealt = texts.mapInArrow(mark, "part int, c0 binary, c1 binary, c2 binary")
+    dealt = docs.mapInArrow(mark, "part int, c0 binary, c1 binary, c2 binary")
     return dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(share, "doc_id long, at binary")
 
 
@@ -262,7 +276,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         press = zstandard.ZstdCompressor()
 
         def work(batch):
-            packed = [press.compress((t or "").encode("utf-8", "replace")) for t in batch.column(1).to_pylist()]
+            packed = [press.compress(_utf8(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "data"])
 
         return work
@@ -283,9 +297,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
         return work
 
-    texts = map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), pack, "doc_id long, data binary")
-    named = texts.where("doc_id is not null")
-    spans = written(repeated_spans(named, written(shared_anchors(named, parts), "shared-anchors"), parts), "repeated-spans")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = map_batches(docs, pack, "doc_id long, data binary")
+    shared = written(shared_anchors(docs.where("doc_id is not null"), parts), "shared-anchors")
+    spans = written(repeated_spans(texts.where("doc_id is not null"), shared, parts), "repeated-spans")
     gathered = spans.groupBy("doc_id").agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end"))
     joined = texts.join(gathered, "doc_id", "left").select("doc_id", "data", "start", "end")
     return map_batches(joined, trim, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -190,3 +190,10 @@ def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for result in (simhash.near_duplicates(docs), repeated_passages.without_repeats(docs), quality_rules.rated_documents(docs), pii.private_spans(docs, pii.learn_weights(docs))):
         assert result.count() == 0
+
+
+def test_anchors_do_not_depend_on_stretches(monkeypatch):
+    data = np.random.default_rng(3).integers(97, 100, 3000).astype(np.uint8)
+    whole = [at.tolist() for at, _ in repeated_passages.anchors(data)]
+    monkeypatch.setattr(repeated_passages, "STRETCH", 64)
+    assert [sum((at.tolist() for at, _ in repeated_passages.anchors(data)), [])] == whole
