@@ -1,7 +1,7 @@
 """Quality of documents by fixed text rules and by how much of them is boilerplate.
 
-A line is boilerplate if many different documents of one source hold it. Documents that are almost the
-same count once: their lines repeat because the whole text does, and that is no fault of the line.
+A line is boilerplate if many different documents of one source hold it. Documents with exactly the same
+text count once: their lines repeat because the whole text does, and that is no fault of the line.
 Everything is built from SQL functions.
 """
 
@@ -65,13 +65,12 @@ def _normal(line: Column) -> Column:
 def _boilerplate(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept_share`` of words and ``boilerplate`` (hashes of lines) of documents with text."""
     docs = docs.withColumn("source", F.xxhash64("source"))  # never null, so that joins match
-    lined = docs.select("doc_id", "source", _lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    hashed = lined.select("doc_id", "source", F.transform("lines", lambda line: F.struct(_normal(line).alias("line"), F.size(F.split(F.trim(line), r"\s+")).alias("words"))).alias("lines"))
-    marks = [F.array_min(F.transform("lines", lambda x: F.xxhash64(x["line"]))), F.array_min(F.transform("lines", lambda x: F.xxhash64(x["line"], F.lit(1))))]
-    named = hashed.select("doc_id", "source", F.xxhash64(*marks).alias("family"), F.explode("lines").alias("x"))
-    lines = written(named.select("doc_id", "source", "family", "x.line", "x.words"), "lines")
+    lined = docs.select("doc_id", "source", F.xxhash64("text").alias("content"), _lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
+    hashed = lined.select("doc_id", "source", "content", F.transform("lines", lambda line: F.struct(_normal(line).alias("line"), F.size(F.split(F.trim(line), r"\s+")).alias("words"))).alias("lines"))
+    named = hashed.select("doc_id", "source", "content", F.explode("lines").alias("x"))
+    lines = written(named.select("doc_id", "source", "content", "x.line", "x.words"), "lines")
     sizes = docs.groupBy("source").agg(F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_SHARE).alias("limit"))
-    counts = lines.groupBy("source", "line").agg(F.count_distinct("family").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
+    counts = lines.groupBy("source", "line").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
     frequent = counts.join(sizes, "source").where("documents > limit").select("source", "line", F.lit(True).alias("frequent"))
     marked = lines.join(frequent, ["source", "line"], "left").select("doc_id", "words", F.when(F.col("frequent"), F.col("line")).alias("line"))
     return marked.groupBy("doc_id").agg(

@@ -151,6 +151,15 @@ def test_quality_rules_and_boilerplate(spark):
     assert got[42].n_dup_lines == 3 and got[900].n_words == 0 and got[900].base_failed
 
 
+def test_lines_count_every_different_text(spark):
+    shared = "\n".join(made_up(300 + i, 6) for i in range(30))
+    texts = [f"{shared}\n{made_up(400 + i, 6)}" for i in range(60)] + [shared] * 3 + [made_up(500, 40)] * 30
+    got = {r.doc_id: r for r in quality_rules.rated_documents(documents(spark, texts)).collect()}
+    assert all(got[i].clean_text == texts[i].split("\n")[-1] and not got[i].kept for i in range(60))
+    assert all(got[i].kept_share == 0 and not got[i].kept for i in range(60, 63))
+    assert all(got[i].kept for i in range(63, 93))
+
+
 def test_page_rules_and_reputation(spark):
     pages = [(i, f"https://Bad.Example.org/x/{i}?q") for i in range(60)] + [(100 + i, f"http://good.example.net/y{i}#a") for i in range(60)]
     pages += [(500, "http://a.www.example.com/en/1"), (501, "http://example.com/en/1"), (502, "http://xexample.com"), (503, None), (504, "no scheme")]
