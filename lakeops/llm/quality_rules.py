@@ -17,8 +17,7 @@ from lakeops.llm.batches import written
 LEAST_WORDS = 10
 REPEAT_PERCENT = 20  # words in repeated windows, of all words, at most
 WINDOW = 5
-LINE_DOCUMENTS = 20  # documents of a source that may share a line ...
-LINE_SHARE = 0.005  # ... or this share of its documents, if that is more
+LINE_DOCUMENTS = 20  # different documents that may share a line, in a source of any size
 DEPLETED = 0.2  # share of words outside boilerplate that a document needs
 
 SPACE = " \t\n\x0b\f\r"
@@ -69,9 +68,8 @@ def _boilerplate(docs: DataFrame) -> DataFrame:
     hashed = lined.select("doc_id", "source", "content", F.transform("lines", lambda line: F.struct(_normal(line).alias("line"), F.size(F.split(F.trim(line), r"\s+")).alias("words"))).alias("lines"))
     named = hashed.select("doc_id", "source", "content", F.explode("lines").alias("x"))
     lines = written(named.select("doc_id", "source", "content", "x.line", "x.words"), "lines")
-    sizes = docs.groupBy("source").agg(F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_SHARE).alias("limit"))
-    counts = lines.groupBy("source", "line").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
-    frequent = counts.join(sizes, "source").where("documents > limit").select("source", "line", F.lit(True).alias("frequent"))
+    counts = lines.groupBy("source", "line").agg(F.count_distinct("content").alias("documents"))
+    frequent = counts.where(F.col("documents") > LINE_DOCUMENTS).select("source", "line", F.lit(True).alias("frequent"))
     marked = lines.join(frequent, ["source", "line"], "left").select("doc_id", "words", F.when(F.col("frequent"), F.col("line")).alias("line"))
     return marked.groupBy("doc_id").agg(
         (F.sum(F.when(F.col("line").isNull(), F.col("words")).otherwise(0)) / F.sum("words")).alias("kept_share"),

@@ -160,6 +160,14 @@ def test_lines_count_every_different_text(spark):
     assert all(got[i].kept for i in range(63, 93))
 
 
+def test_line_limit_is_the_same_in_a_large_source(spark):
+    numbered = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    text = F.concat(numbered, F.when(F.col("id") < 21, "\nshared footer").when(F.col("id") < 41, "\nrare footer").otherwise(""))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), text.alias("text"))
+    got = quality_rules.rated_documents(docs).where("doc_id < 41").collect()
+    assert all(("footer" in r.clean_text) == (r.doc_id >= 21) for r in got)
+
+
 def test_page_rules_and_reputation(spark):
     pages = [(i, f"https://Bad.Example.org/x/{i}?q") for i in range(60)] + [(100 + i, f"http://good.example.net/y{i}#a") for i in range(60)]
     pages += [(500, "http://a.www.example.com/en/1"), (501, "http://example.com/en/1"), (502, "http://xexample.com"), (503, None), (504, "no scheme")]
