@@ -92,7 +92,13 @@ def restore_chain(history: DataFrame) -> DataFrame:
     skipped = F.coalesce(F.lower(F.col("notes")).contains("skip"), F.lit(False))
     kept = members.filter((F.col("id") == F.col("anchor_id")) | (has_artifact & ~skipped))
     step = F.row_number().over(Window.partitionBy("db_id").orderBy("created_at", "id")).cast("int")
-    return kept.select("db_id", "anchor_id", step.alias("step"), "id", "kind", "included_tables")
+    return kept.select("db_id", "anchor_id", step.alias("step"), "id", "kind", "included_tables", "created_at")
+
+
+def chain_copies(chain: DataFrame) -> DataFrame:
+    """The table copies that the chain members hold: one row per database, backup and table."""
+    named = chain.select("db_id", F.col("id").alias("source_id"), "created_at", F.explode(table_names(F.col("included_tables"))).alias("table_name"))
+    return named.filter(F.col("table_name") != "").groupBy("db_id", "source_id", "table_name").agg(F.max("created_at").alias("copied_at"))
 
 
 def restore_tables(chain: DataFrame) -> DataFrame:

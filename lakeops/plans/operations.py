@@ -89,35 +89,31 @@ def backup_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.artifact_checksums(spark.read.parquet(f"{folder}/files"), snapshots.file_checksums(spark, f"{folder}/copies"))
 
 
-def restore_from_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backup drill: a FULL copy of the control tables, then an INC copy of the transaction and
-    alert tables; the restore takes each table from the last chain member that includes it.
-    Returns per table the winning copy, its rows and whether it equals the source."""
-    from lakeops.operators.tables import multiset_equal
+def database_rows(spark: SparkSession, data_dir: str, copies: DataFrame) -> DataFrame:
+    """Rows for the tables that backups name. The lake holds no rows of the databases' own tables, so
+    each database's connection, statements, transactions and alerts are dealt to its tables."""
+    times = {"db_connections": "created_at", "query_log": "created_at", "tx_log": "inicio", "alert_log": "triggered_at"}
+    rows = None
+    for name, time in times.items():
+        table = read_table(spark, data_dir, name)
+        since = F.coalesce(F.col(time).cast("timestamp"), F.timestamp_seconds(F.lit(0)))
+        part = table.select(F.col("id" if name == "db_connections" else "db_id").alias("db_id"), since.alias("since"), F.to_json(F.struct(F.lit(name).alias("origin"), *table.columns)).alias("content"))
+        rows = part if rows is None else rows.unionByName(part)
+    names = copies.groupBy("db_id").agg(F.array_sort(F.collect_set("table_name")).alias("names"))
+    dealt = F.get("names", F.pmod(F.xxhash64("content"), F.size("names")).cast("int"))
+    return rows.join(names, "db_id").select("db_id", dealt.alias("table_name"), "since", "content")
+
 
+def restore_from_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore drill for all databases: every member of a database's restore chain gets copies of the
+    tables it includes, as they were at its time, and each table is restored from the last of them.
+    Returns per table the winning copy, its rows and whether it equals the table at its last backup."""
+    chain = backups.restore_chain(_history(spark, data_dir))
+    copies = backups.chain_copies(chain)
+    rows = database_rows(spark, data_dir, copies)
     folder = fresh_dir(spark, "backups/drill")
-    tables = {n: read_table(spark, data_dir, n) for n in ("db_connections", "query_log", "tx_log", "alert_log")}
-    full = snapshots.backup_tables(spark, tables, f"{folder}/full", "FULL", AS_OF)
-    inc = snapshots.backup_tables(spark, {n: tables[n] for n in ("tx_log", "alert_log")}, f"{folder}/inc", "INC", AS_OF + dt.timedelta(hours=1))
-    hist = snapshots.history_row(spark, full, 1, 0, "FULL", f"{folder}/full", AS_OF).unionByName(
-        snapshots.history_row(spark, inc, 2, 0, "INC", f"{folder}/inc", AS_OF + dt.timedelta(hours=1))
-    )
-    write_layer(hist, f"{folder}/backup_history")
-    hist = spark.read.parquet(f"{folder}/backup_history")
-    chain = backups.restore_chain(hist)
-    winners = backups.restore_tables(chain).join(hist.select(F.col("id").alias("source_id"), "local_path"), "source_id")
-    out = []
-    for w in winners.collect():
-        restored = spark.read.parquet(f"{w['local_path']}/{w['table_name']}")
-        check = multiset_equal(restored, tables[w["table_name"]]).crossJoin(restored.agg(F.count(F.lit(1)).alias("filas")))
-        out.append(check.select(
-            F.lit(w["table_name"]).alias("tabla"), F.lit(w["source_kind"]).alias("source_kind"),
-            F.lit(w["source_id"]).cast("bigint").alias("source_id"), "filas", F.col("equal").alias("matches_source"),
-        ))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+    write_layer(snapshots.rows_as_of(rows, copies), folder)
+    return snapshots.restore_check(rows, copies, spark.read.parquet(folder), backups.restore_tables(chain))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -348,3 +348,18 @@ def test_lag_history_returns_latest_polls_oldest_first(spark):
     )
     out = rows(replication.lag_history(samples, n=3).select("primary_id", "pos", "id"), "primary_id", "pos")
     assert out == [(1, 1, 4), (1, 2, 6), (1, 3, 8), (2, 1, 5), (2, 2, 7), (2, 3, 9)]
+
+
+def test_restore_takes_the_last_copy_of_every_chain(spark, tiny):
+    from lakeops.operators import snapshots
+    from lakeops.plans import operations
+
+    got = {(r["db_id"], r["tabla"]): (r["source_id"], r["matches_source"]) for r in operations.restore_from_chain(spark, tiny).collect()}
+    assert got == {(r["db_id"], r["table_name"]): (r["source_id"], True) for r in operations.restore_tables(spark, tiny).collect()}
+
+    chain = backups.restore_chain(operations._history(spark, tiny))
+    copies, last = backups.chain_copies(chain), backups.restore_tables(chain)
+    rows = operations.database_rows(spark, tiny, copies)
+    first = backups.restore_tables(chain.where("step = 1"))
+    stale = {(r["db_id"], r["tabla"]) for r in snapshots.restore_check(rows, copies, snapshots.rows_as_of(rows, copies), first).where("not matches_source").collect()}
+    assert stale and stale == {(r["db_id"], r["table_name"]) for r in last.where("source_kind != 'FULL'").collect()}
