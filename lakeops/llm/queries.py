@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import bpe, decontamination, host_reputation, pii, quality_rules, repeated_passages, simhash, toxicity
+from lakeops.llm import bpe, decontamination, host_reputation, periodic_runs, pii, quality_rules, repeated_passages, simhash, toxicity
 from lakeops.sources.tables import read_table
 
 
@@ -95,3 +95,22 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and the digest of what is left."""
     found = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all runs
+    and of the text without repetitions."""
+    found = periodic_runs.periodic_runs(docs)
+    more = "r.length * best.period > best.length * r.period"  # more periods, compared exactly
+    best = F.expr(f"reduce(runs, get(runs, 0), (best, r) -> if({more}, r, best))")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("best.start").alias("start"),
+        F.col("best.length").alias("length"),
+        F.col("best.period").alias("period"),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
