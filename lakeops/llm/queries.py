@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import bpe, decontamination, host_reputation, periodic_runs, pii, quality_rules, repeated_passages, simhash, toxicity
+from lakeops.llm import bpe, decontamination, host_reputation, periodic_runs, pii, quality_rules, repeated_passages, shingle_join, simhash, toxicity
 from lakeops.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and component of similar texts of every document."""
+    return shingle_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains an item of the benchmark, with the item and the share found."""
     docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
