@@ -182,7 +182,7 @@ def _compared(families: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Candidate pairs within families. Without ``groups`` each document is paired with the most central
     one near it; with them, all near documents of different groups are."""
     size = F.length("sketch")
-    sizes = F.when((4 * F.col("n_shingles") * 8 <= 5 * size) & (size > 8), F.array(size, size / 2)).otherwise(F.array(size))
+    sizes = F.when((4 * F.col("n_shingles") <= 5 * size) & (size > 8), F.array(size, size / 2)).otherwise(F.array(size))
     rows = families.withColumn("size", F.explode(F.transform(sizes, lambda s: s.cast("int"))))
     rows = rows.join(rows.groupBy("family", "size").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), ["family", "size"])
     own, every = F.expr("pmod(xxhash64(doc_id), parts)"), groups is not None
