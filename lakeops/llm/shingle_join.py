@@ -169,10 +169,24 @@ def _near(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_batches(both, lambda: work, "a long, b long, bits long")
 
 
-def _families(crowded: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``doc_id``, ``family``, ``n_shingles`` and ``sketch`` of documents that crowded keys may link."""
-    busy = crowded.groupBy(F.col("id").alias("doc_id")).agg(F.count("*").alias("n")).join(nodes.select("doc_id", "certain"), "doc_id").where("n >= certain")
-    rows = written(crowded.join(busy.select(F.col("doc_id").alias("id")), "id", "left_semi"), "crowded-keys")
+def _needs(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``need``: how many keys that are not crowded any linked document shares with it."""
+    crowds = met.where("crowded").groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("crowds"))
+    certain = nodes.groupBy("doc_id").agg(F.min("certain").alias("certain"))
+    return certain.join(crowds, "doc_id", "left").select("doc_id", (F.col("certain") - F.coalesce("crowds", F.lit(0))).alias("need"))
+
+
+def _sharing(met: DataFrame, needs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that share as many keys as both of them need."""
+    pairs = met.where("not crowded").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    for end in "ab":
+        pairs = pairs.join(needs.withColumnRenamed("doc_id", end), end).where("shared >= need").drop("need")
+    return pairs.select("a", "b")
+
+
+def _families(crowded: DataFrame, needs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``doc_id``, ``family``, ``n_shingles`` and ``sketch`` of documents that crowded keys alone may link."""
+    rows = written(crowded.join(needs.where("need <= 0").select(F.col("doc_id").alias("id")), "id", "left_semi"), "crowded-keys")
     links = rows.join(rows.groupBy("key").agg(F.min("id").alias("low")), "key").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
     found = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     return written(found.join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id"), "families")
@@ -251,8 +265,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = sets.where("keys is not null")
     keyed = nodes.select(F.explode("keys").alias("key"), "doc_id")
     met = written(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_meetings, "a long, b long, crowded boolean"), "shared-keys")
-    near = written(_near(met.where("not crowded").select("a", "b").distinct(), nodes), "near-sketches")
-    families = _families(met.where("crowded").select(F.col("a").alias("key"), F.col("b").alias("id")), nodes)
+    needs = written(_needs(met, nodes), "needed-keys")
+    near = written(_near(_sharing(met, needs), nodes), "near-sketches")
+    families = _families(met.where("crowded").select(F.col("a").alias("key"), F.col("b").alias("id")), needs, nodes)
 
     ids = reduce(DataFrame.union, [near.select("a"), near.select("b"), families.select("doc_id")]).toDF("doc_id").distinct()
     whole = written(_whole_sets(docs, ids), "shingle-sets")
