@@ -22,8 +22,7 @@ def plain_runs(words):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             run = words[start : end + period]
-            shorter = any(run[p:] == run[:-p] for p in range(1, period))
-            if len(run) >= max(24, 3 * period) and not shorter:
+            if len(run) >= max(24, 3 * period) and not any(run[p:] == run[:-p] for p in range(1, period)):
                 found.append((start, len(run), period))
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
