@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.functions.timefns import ts_lit
-from lakeops.operators.ordering import dense_row_index
 
 # Default catalogue of the sales generator: name, category and list price of ten products.
 PRODUCTS = [(f"Producto-{i}", f"Categoria-{(i - 1) % 4 + 1}", 150.0 * i) for i in range(1, 11)]
@@ -22,9 +21,9 @@ PAYOUTS = ["ACCOUNT", "COUNTER"]
 PAYMENTS = ["ACCOUNT", "COUNTER", "DEBIT"]
 
 
-def numbered(seed_table: DataFrame, key: str) -> DataFrame:
-    """1..n over the seed table's ``key`` (unique), as ``n``."""
-    return dense_row_index(seed_table.select(key), key, [key], out="n").select("n")
+def numbered(seed_table: DataFrame) -> DataFrame:
+    """1..n, as many numbers as the seed table has rows, as ``n``."""
+    return seed_table.sparkSession.range(1, seed_table.count() + 1).withColumnRenamed("id", "n")
 
 
 def draw(seed: int, salt: str, modulus: int) -> Column:
@@ -36,11 +35,11 @@ def _pick(values: list, idx: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (idx + 1).cast("int"))
 
 
-def generate_sales(seed_table: DataFrame, key: str, seed: int = 42, json_ratio: float = 0.10, xml_ratio: float = 0.05, products: list[tuple[str, str, float]] | None = None) -> DataFrame:
+def generate_sales(seed_table: DataFrame, seed: int = 42, json_ratio: float = 0.10, xml_ratio: float = 0.05, products: list[tuple[str, str, float]] | None = None) -> DataFrame:
     """Sales with disjoint id ranges per feed: ``n`` shop rows, then json_ratio x n web rows and
     xml_ratio x n fleet rows, each with product, quantity 1-8, price 85-120% of list, 501 days. ``products`` lists (name, category, list price)."""
     catalogue = products or PRODUCTS
-    base = numbered(seed_table, key)
+    base = numbered(seed_table)
     total = base.agg(F.count(F.lit(1)).alias("_total"))
     n_json = (F.col("_total") * F.lit(json_ratio)).cast("bigint")
     n_xml = (F.col("_total") * F.lit(xml_ratio)).cast("bigint")
@@ -74,19 +73,19 @@ def generate_sales(seed_table: DataFrame, key: str, seed: int = 42, json_ratio:
     )
 
 
-def generate_lab_sales(seed_table: DataFrame, key: str, seed: int = 42) -> DataFrame:
+def generate_lab_sales(seed_table: DataFrame, seed: int = 42) -> DataFrame:
     """Lab sales: ids 1..n, customers 1-119,999, amounts 50.00-5,050.00."""
-    return numbered(seed_table, key).select(
+    return numbered(seed_table).select(
         F.col("n").alias("id_venta"),
         (draw(seed, "customer", 119999) + 1).cast("int").alias("id_cliente"),
         (F.lit(50) + draw(seed, "amount", 500001) / F.lit(100)).cast("decimal(10,2)").alias("monto"),
     )
 
 
-def generate_skewed_orders(seed_table: DataFrame, key: str, seed: int = 42, hot_key: int = 4242, hot_share: float = 0.05) -> DataFrame:
+def generate_skewed_orders(seed_table: DataFrame, seed: int = 42, hot_key: int = 4242, hot_share: float = 0.05) -> DataFrame:
     """Orders where the first ``hot_share`` of rows are OPEN orders of ``hot_key``; the rest have
     customers spread over 1-50,000 and are 72% OPEN."""
-    base = numbered(seed_table, key)
+    base = numbered(seed_table)
     total = base.agg(F.count(F.lit(1)).alias("_total"))
     hot = F.col("n") <= F.col("_total") * F.lit(hot_share)
     open_rest = draw(seed, "status", 100) < 72
@@ -99,11 +98,11 @@ def generate_skewed_orders(seed_table: DataFrame, key: str, seed: int = 42, hot_
     )
 
 
-def generate_loan_book(seed_table: DataFrame, key: str, seed: int = 42, requests_per_user: int = 2, paybacks_per_loan: int = 3) -> dict[str, DataFrame]:
+def generate_loan_book(seed_table: DataFrame, seed: int = 42, requests_per_user: int = 2, paybacks_per_loan: int = 3) -> dict[str, DataFrame]:
     """Five consistent tables: users (one per seed-table row), loan requests (round-robin over
     users), loans for the 75% of requests that are approved, one disbursal per loan and paybacks
     per loan. Keys come from modular arithmetic, so every reference resolves."""
-    users = numbered(seed_table, key)
+    users = numbered(seed_table)
     n_users = users.agg(F.count(F.lit(1)).alias("_u"))
     user = users.select(
         F.concat(F.lit("U"), F.col("n").cast("string")).alias("user_id"),

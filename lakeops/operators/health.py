@@ -44,22 +44,27 @@ def _failed() -> Column:
     return F.col("collect_error").isNotNull()
 
 
+def _hundredths(num: Column, den: Column, type_name: str) -> Column:
+    """num / den rounded half-up once, to 2 decimals; exact, since it divides whole numbers."""
+    num, den = num.cast("decimal(20,0)"), den.cast("decimal(20,0)")
+    steps = F.call_function("div", num * F.lit(200).cast("decimal(3,0)") + den, den * F.lit(2).cast("decimal(1,0)"))
+    return (steps.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(type_name)
+
+
 def _ratio_pct(num: Column, den: Column) -> Column:
     """100 * num / den rounded half-up to 2 decimals, clamped to 0..100, 0 on a zero divisor."""
-    raw = pct(num, den, 2, "decimal(38,2)")
-    return F.when(den == 0, F.lit(0)).otherwise(clamp(raw, 0, 100)).cast("decimal(5,2)")
+    share = _hundredths(100 * clamp(num, 0, den), F.nullif(den, F.lit(0)), "decimal(5,2)")
+    return F.when(den == 0, F.lit(0)).otherwise(share).cast("decimal(5,2)")
 
 
 def metric_columns() -> dict[str, Column]:
     hits = F.col("blks_hit")
     reads = F.col("blks_read")
-    cpu_raw = F.lit(100) - F.try_divide(hits.cast("decimal(38,6)") * 100, (hits + reads).cast("decimal(38,6)"))
-    cpu = F.when(hits + reads == 0, F.lit(0)).otherwise(clamp(F.round(cpu_raw, 2), 0, 100)).cast("decimal(5,2)")
     return {
-        "cpu_pct": cpu,
+        "cpu_pct": _ratio_pct(reads, hits + reads),
         "memory_pct": _ratio_pct(F.col("idle_tx"), F.col("max_conn")),
         "conn_pct": _ratio_pct(F.col("conn_count"), F.col("max_conn")),
-        "disk_usage_mb": half_up(F.col("disk_bytes").cast("decimal(38,6)") / F.lit(1048576), 2, "decimal(14,2)"),
+        "disk_usage_mb": _hundredths(F.col("disk_bytes"), F.lit(1048576), "decimal(14,2)"),
     }
 
 

@@ -1,10 +1,10 @@
 """Order-dependent building blocks that scale: latest row per key, global running totals and
 gap-free numbering without funnelling all rows through one partition.
 
-Global orderings use *value buckets*: approximate quantiles of the sort value split the rows into
-ranges; each range is processed in its own window partition and a small table of per-bucket totals
-(at most ``buckets`` rows) supplies the offsets. Equal sort values always fall into one bucket, so
-ties stay together.
+Numbering deals rows out by ranges of their whole order. Running totals use *value buckets*:
+approximate quantiles of the sort value split the rows into ranges; each range is processed in its
+own window partition and a small table of per-bucket totals (at most ``buckets`` rows) supplies the
+offsets. Equal sort values always fall into one bucket, so ties stay together.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeops.session import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -59,25 +61,25 @@ def _with_bucket(df: DataFrame, value: str, buckets: int) -> DataFrame:
     return df.crossJoin(F.broadcast(bounds)).withColumn("_bucket", bucket).drop("bounds")
 
 
-def dense_row_index(df: DataFrame, value: str, order: Sequence[str | Column], out: str = "rn", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Number rows 1..n without gaps in ``order``, whose first column is the numeric ``value``.
+def dense_row_index(df: DataFrame, order: Sequence[str | Column], out: str = "rn") -> DataFrame:
+    """Number rows 1..n without gaps in ``order``.
 
-    Rows are bucketed by ``value`` ranges; each bucket is numbered by its own window partition and
-    shifted by the count of all lower buckets.
+    Rows are dealt out by ranges of the whole order, so a frequent first value spreads over many
+    tasks, and sorted within each range. A row's number is its place in its range plus the rows of all
+    earlier ranges, one small row each. The arranged rows are kept in the shared work folder, since a
+    repeated task could cut the ranges differently.
     """
-    staged = _with_bucket(df, value, buckets)
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    w = Window.partitionBy("_bucket").orderBy(*_cols(order))
-    return (
-        staged.withColumn("_local", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_off")
-    )
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = df.repartitionByRange(ranges, *_cols(order)).sortWithinPartitions(*_cols(order))
+    # The id holds the partition in its upper bits and the place within it in the lower 33.
+    placed = cut_lineage(arranged.withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    counts = placed.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = placed.withColumn("_range", part).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(out, F.col("_before") + place + 1).drop("_range", "_before", "_at")
 
 
 def descending_running_total(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -182,7 +182,7 @@ def alert_engine_run(spark: SparkSession, data_dir: str, alert_table: str, as_of
     base = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     from lakeops.operators.ordering import dense_row_index
 
-    numbered = dense_row_index(fresh.withColumn("_k", F.coalesce("db_id", F.lit(-1)) * 10 + F.col("rule_id")), "_k", ["_k"], out="_n")
+    numbered = dense_row_index(fresh.withColumn("_k", F.coalesce("db_id", F.lit(-1)) * 10 + F.col("rule_id")), ["_k"], out="_n")
     rows = numbered.crossJoin(F.broadcast(base)).select(
         (F.col("_base") + F.col("_n")).alias("id"), "rule_id", "db_id", "severity", "condition_text", "message", "status",
         "action_taken", "engine_name", "triggered_at", F.lit(None).cast("timestamp").alias("resolved_at"), "detail",
@@ -312,7 +312,7 @@ def partial_backup_to(spark: SparkSession, changes: DataFrame, history: DataFram
     base = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     from lakeops.operators.ordering import dense_row_index
 
-    rows = dense_row_index(plan, "db_id", ["db_id"], out="_n").crossJoin(F.broadcast(base)).select(
+    rows = dense_row_index(plan, ["db_id"], out="_n").crossJoin(F.broadcast(base)).select(
         (F.col("_base") + F.col("_n")).alias("id"),
         "db_id",
         "kind",
@@ -346,7 +346,7 @@ def round_robin_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders (by key) dealt to customers (by key) in turn."""
     from lakeops.operators.trips import round_robin_assign as deal
 
-    return deal(read_table(spark, data_dir, "orders"), "o_orderkey", read_table(spark, data_dir, "customer"), "c_custkey")
+    return deal(read_table(spark, data_dir, "orders"), "o_orderkey", read_table(spark, data_dir, "customer"))
 
 
 # ---------------------------------------------------------------- generators sized by the tables
@@ -356,19 +356,19 @@ def generate_sales_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic sales in three feeds, one shop sale per order of the orders table."""
     from lakeops.operators.generators import generate_sales
 
-    return generate_sales(read_table(spark, data_dir, "orders"), "o_orderkey")
+    return generate_sales(read_table(spark, data_dir, "orders"))
 
 
 def generate_lab_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeops.operators.generators import generate_lab_sales as gen
 
-    return gen(read_table(spark, data_dir, "orders"), "o_orderkey")
+    return gen(read_table(spark, data_dir, "orders"))
 
 
 def generate_skewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeops.operators.generators import generate_skewed_orders as gen
 
-    return gen(read_table(spark, data_dir, "orders"), "o_orderkey")
+    return gen(read_table(spark, data_dir, "orders"))
 
 
 def _written_counts(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -381,7 +381,7 @@ def generate_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five loan-book tables, one user per customer, and count the rows of each."""
     from lakeops.operators.generators import generate_loan_book as gen
 
-    return _written_counts(spark, gen(read_table(spark, data_dir, "customer"), "c_custkey"), fresh_dir(spark, "generated/loan-book"))
+    return _written_counts(spark, gen(read_table(spark, data_dir, "customer")), fresh_dir(spark, "generated/loan-book"))
 
 
 def generate_telemetry(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -393,4 +393,4 @@ def dense_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = read_table(spark, data_dir, "pos_feed")
     rest = [c for c in pos.columns if c not in ("id_venta", "loaded_at")]
     order = [F.col("id_venta"), F.col("loaded_at")] + [F.col(c).asc_nulls_last() for c in rest]
-    return ordering.dense_row_index(pos, "id_venta", order).select("rn", "id_venta", "loaded_at")
+    return ordering.dense_row_index(pos, order).select("rn", "id_venta", "loaded_at")

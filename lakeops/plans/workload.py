@@ -105,7 +105,7 @@ def deadlock_monitor_run(spark: SparkSession, tx_log: DataFrame, events_table: s
     report = spark.read.parquet(report_table)
     new = concurrency.new_deadlock_events(tx_log, before)
     base = before.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    numbered = dense_row_index(new, "tx_log_id", ["tx_log_id"], out="_n").crossJoin(F.broadcast(base)).withColumn(
+    numbered = dense_row_index(new, ["tx_log_id"], out="_n").crossJoin(F.broadcast(base)).withColumn(
         "id", F.col("_base") + F.col("_n")
     )
     appended = numbered.select(

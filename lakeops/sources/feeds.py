@@ -95,13 +95,17 @@ def parse_web_lines(web_feed: DataFrame, keep_text: bool = False) -> DataFrame:
     return staged.select(*cols)
 
 
-def _one_venta_element(xml: Column) -> Column:
-    body = strip_blanks(xml)
-    return (
-        body.rlike(r"^<venta[\s>]")
-        & body.endswith("</venta>")
-        & (F.size(F.split(body, r"<venta[\s>]")) == 2)
-    )
+# Encloses a record, so that whatever stands beside its element shows up in the parse.
+ENCLOSING = "fleet-record"
+
+
+def _enclosed_ventas(xml: Column) -> Column:
+    """The record's ``venta`` elements and, beside them, other elements and text."""
+    declared = F.regexp_replace(xml, r"^\s*<\?xml[^>]*\?>", "")
+    venta = T.StructType([f for f in _text_schema(FLEET_FIELDS) if f.name != CORRUPT])
+    schema = T.StructType().add("venta", T.ArrayType(venta)).add("other", T.ArrayType(T.StringType())).add("_VALUE", "string").add(CORRUPT, "string")
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "true", "wildcardColName": "other"}
+    return F.from_xml(F.concat(F.lit(f"<{ENCLOSING}>"), declared, F.lit(f"</{ENCLOSING}>")), schema, opts)
 
 
 def parse_fleet_xml(fleet_feed: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -110,10 +114,11 @@ def parse_fleet_xml(fleet_feed: DataFrame, keep_text: bool = False) -> DataFrame
     sets ``bad_number``. With ``keep_text`` the trimmed text of the numeric children is kept as
     ``text_<name>`` for readers with other number rules."""
     xml = F.col("xml")
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "true"}
-    obj = F.from_xml(xml, _text_schema(FLEET_FIELDS), opts)
-    staged = fleet_feed.select("record_id", "src_file", _once(obj).alias("x"), _one_venta_element(xml).alias("shape_ok"))
-    parsed = F.col("x").isNotNull() & F.col(f"x.{CORRUPT}").isNull() & F.col("shape_ok")
+    whole = ~xml.contains(f"</{ENCLOSING}")
+    staged = fleet_feed.select("record_id", "src_file", _once(_enclosed_ventas(xml)).alias("all"), whole.alias("whole"))
+    alone = (F.size("all.venta") == 1) & F.col("all.other").isNull() & F.col("all._VALUE").isNull() & F.col(f"all.{CORRUPT}").isNull()
+    parsed = F.coalesce(F.col("whole") & alone, F.lit(False))
+    staged = staged.withColumn("x", F.get("all.venta", F.lit(0)))
     typed = []
     bad = []
     for name, type_name in FLEET_FIELDS:

@@ -34,3 +34,10 @@ def test_descending_running_total_shares_ties(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([40, 20, 20, 20, 7, 7, 1])], "id bigint, v bigint")
     got = dict(ordering.descending_running_total(df, "v", "acc", buckets=3).select("id", "acc").collect())
     assert got == {0: 40, 1: 100, 2: 100, 3: 100, 4: 114, 5: 114, 6: 115}
+
+
+def test_a_frequent_value_spreads_over_tasks(spark):
+    df = spark.range(6000).select((F.col("id") % 3 == 2).cast("int").alias("k"), F.col("id").alias("v"))
+    out = ordering.dense_row_index(df, ["k", "v"]).withColumn("task", F.spark_partition_id())
+    assert [r.v for r in out.orderBy("rn").collect()] == sorted(range(6000), key=lambda v: (v % 3 // 2, v))
+    assert out.where("k = 0").select("task").distinct().count() > 1

@@ -191,7 +191,7 @@ def test_dense_row_index_is_a_bijection(spark, tiny):
 
 def test_dense_row_index_follows_the_key_order(spark):
     df = spark.createDataFrame([(v % 17, v) for v in range(300)], "k bigint, v bigint")
-    out = ordering.dense_row_index(df, "k", ["k", "v"], buckets=8)
+    out = ordering.dense_row_index(df, ["k", "v"])
     got = [(r["k"], r["v"]) for r in out.orderBy("rn").collect()]
     assert got == sorted(got)
     assert sorted(r["rn"] for r in out.collect()) == list(range(1, 301))

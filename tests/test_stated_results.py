@@ -151,7 +151,7 @@ def test_copies_have_bounded_files(spark, tmp_path):
 
 
 def test_loan_book_references_resolve(spark):
-    book = generators.generate_loan_book(spark.range(1, 41), "id")
+    book = generators.generate_loan_book(spark.range(1, 41))
     assert {n: t.count() for n, t in book.items()} == {"user_state": 40, "loan_request": 80, "loan": 60, "disbursal": 60, "payback": 180}
     for child, parent, key in (("loan_request", "user_state", "user_id"), ("loan", "loan_request", "loan_request_id"), ("disbursal", "loan", "loan_id"), ("payback", "loan", "loan_id")):
         assert book[child].join(book[parent], key, "left_anti").count() == 0
