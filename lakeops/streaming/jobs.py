@@ -8,18 +8,23 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from lakeops.functions import from_cents
-from lakeops.operators import concurrency, health, replication, workload
+from lakeops.operators import concurrency, health, ledger, replication, workload
 from lakeops.operators.ordering import latest_per_key
 from lakeops.sources.feeds import parse_web_lines
 from lakeops.streaming import fold
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SLICES = 8  # state entries that the allowed lateness is cut into
+
+
 def source(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
@@ -32,7 +37,41 @@ def run_available(writer, timeout_sec: float | None = None) -> None:
         raise query.exception()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _folded(rows: DataFrame, key: str, event_time: str, delay: str, fold_args: tuple, schema: str, root: str, name: str, untimed: dict | None = None) -> None:
+    """Fold a stream per key in event-time order and append the results to ``{root}/{name}``."""
+    spark = rows.sparkSession
+    # Keyed state with timers needs this state store.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    step, row_id, time, initial, output = fold_args
+    slice_us = max(1_000_000, int(pd.Timedelta(delay).total_seconds() * 1_000_000) // SLICES)
+    schema = f"{schema}, version long, late boolean"
+    columns = [field.split()[0] for field in schema.split(", ")]
+    processor = fold.SlicedFold(step, row_id, time, initial, output, columns, slice_us, untimed)
+    # Without the event-time column itself no late row is dropped before the fold sees it.
+    staged = rows.withWatermark(event_time, delay).drop(event_time)
+    out = staged.groupBy(key).transformWithStateInPandas(processor, schema, "Append", "EventTime")
+    run_available(out.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoint").outputMode("append"))
+
+
+def _final(rows: DataFrame, row_id: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every folded row, and the keys that have late rows."""
+    return latest_per_key(rows.where("not late"), [row_id], ["version"]), rows.where("late").select(key).distinct()
+
+
+def _rerun(streamed: DataFrame, late_keys: DataFrame, key: str, whole: DataFrame | None, batch) -> DataFrame:
+    """``streamed``, where keys with late rows have what ``batch`` makes of their ``whole`` input."""
+    if whole is None:
+        return streamed
+    again = batch(whole.join(late_keys, key, "left_semi"))
+    return streamed.join(late_keys, key, "left_anti").unionByName(again.select(*streamed.columns)).select(*streamed.columns)
+
+
+def late_rows(spark: SparkSession, root: str, name: str = "graded") -> DataFrame:
+    """Rows that came after their time was final, as folded streams put them aside."""
+    return spark.read.parquet(f"{root}/{name}").where("late").drop("late", "version")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except Exception as exc:
@@ -84,54 +123,53 @@ def stream_sales_result(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- deadlock events
 
 
-def stream_deadlock_events(spark: SparkSession, folder: str, schema: T.StructType, recorded: DataFrame, root: str, delay: dt.timedelta = dt.timedelta(hours=1)) -> None:
+def stream_deadlock_events(spark: SparkSession, folder: str, schema: T.StructType, recorded: DataFrame, root: str) -> None:
     """Each DEADLOCK transaction arriving on the stream becomes exactly one event, unless it was
-    already recorded; a transaction delivered twice within ``delay`` yields one event."""
-    deadlocks = (
-        source(spark, folder, schema)
-        .filter(F.col("lock_type") == "DEADLOCK")
-        .withWatermark("fin", f"{int(delay.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["id"])
-    )
-    events = concurrency.new_deadlock_events(deadlocks, recorded)
-    writer = events.writeStream.format("parquet").option("path", f"{root}/events").option("checkpointLocation", f"{root}/_checkpoint")
-    run_available(writer.outputMode("append"))
+    already recorded. However late a transaction comes or comes again, it is compared with the events
+    of the day on which it ended, so no state is kept and no row is too late."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        deadlocks = batch.where("lock_type = 'DEADLOCK'").dropDuplicates(["id"])
+        events = concurrency.new_deadlock_events(deadlocks, recorded).withColumn("day", F.to_date("detected_at"))
+        written = T.StructType([*events.schema.fields, T.StructField("batch_id", T.IntegerType())])
+        earlier = _read_or_empty(batch.sparkSession, f"{root}/events", written).where(F.col("batch_id") < batch_id)
+        same_days = earlier.select("tx_log_id", "day").join(events.select("day").distinct(), "day", "left_semi")
+        fresh = events.join(same_days.select("tx_log_id"), "tx_log_id", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{root}/events/batch_id={batch_id}")
+
+    run_available(source(spark, folder, schema).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoint"))
 
 
 def stream_deadlock_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/events")
+    return spark.read.parquet(f"{root}/events").drop("batch_id", "day")
 
 
 # ---------------------------------------------------------------- trailing transaction windows
 
 
-def stream_trailing_stats(spark: SparkSession, folder: str, schema: T.StructType, root: str, length: str = "1 hour", slide: str | None = None, delay: str = "1 hour") -> None:
+def stream_trailing_stats(spark: SparkSession, folder: str, schema: T.StructType, root: str, length: str = "1 hour", slide: str | None = None) -> None:
     """Windowed counts of transactions by end time: [start, start + length) windows starting at
-    multiples of ``slide`` (tumbling when equal). Updated windows are written each trigger."""
-    tx = source(spark, folder, schema).withWatermark("fin", delay)
-    win = F.window("fin", length, slide or length)
-    agg = tx.groupBy(win.alias("w")).agg(
-        F.count(F.lit(1)).alias("operaciones"),
-        F.count_if(F.col("lock_type") == "DEADLOCK").alias("deadlocks"),
-        F.count_if(F.col("lock_type") == "TIMEOUT").alias("timeouts"),
-        F.sum(F.col("wait_time").cast("bigint")).alias("wait_total"),
-    )
+    multiples of ``slide`` (tumbling when equal). Each trigger writes what its transactions add to
+    their windows, so a transaction counts however late it comes and no state is kept."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operaciones", "deadlocks", "timeouts", "wait_total",
-            F.lit(batch_id).alias("batch_id"),
-        ).write.mode("overwrite").parquet(f"{root}/windows/batch_id={batch_id}")
+        batch.where("fin is not null").groupBy(F.window("fin", length, slide or length).alias("w")).agg(
+            F.count(F.lit(1)).alias("operaciones"),
+            F.count_if(F.col("lock_type") == "DEADLOCK").alias("deadlocks"),
+            F.count_if(F.col("lock_type") == "TIMEOUT").alias("timeouts"),
+            F.sum(F.col("wait_time").cast("bigint")).alias("wait_total"),
+        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *WINDOW_SUMS).write.mode("overwrite").parquet(f"{root}/windows/batch_id={batch_id}")
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoint")
-    run_available(writer)
+    run_available(source(spark, folder, schema).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoint"))
+
+
+WINDOW_SUMS = ["operaciones", "deadlocks", "timeouts", "wait_total"]
 
 
 def stream_trailing_result(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(f"{root}/windows")
-    latest = latest_per_key(rows, ["window_start"], ["batch_id"])
+    windows = spark.read.parquet(f"{root}/windows").groupBy("window_start", "window_end").agg(*[F.sum(c).alias(c) for c in WINDOW_SUMS])
     mean = F.round(F.col("wait_total").cast("decimal(20,0)") / F.col("operaciones"), 0).cast("bigint")
-    return latest.select("window_start", "window_end", "operaciones", "deadlocks", "timeouts", mean.alias("wait_promedio_ms"))
+    return windows.select("window_start", "window_end", "operaciones", "deadlocks", "timeouts", mean.alias("wait_promedio_ms"))
 
 
 # ---------------------------------------------------------------- health grading with state
@@ -139,7 +177,7 @@ def stream_trailing_result(spark: SparkSession, root: str) -> DataFrame:
 
 HEALTH_FOLD_OUT = (
     "sample_id long, db_id long, capture_us long, cpu_pct string, memory_pct string, conn_pct string, "
-    "connections long, locks long, disk_usage_mb string, failed boolean, deadlocks long, version long"
+    "connections long, locks long, disk_usage_mb string, failed boolean, deadlocks long"
 )
 
 
@@ -149,7 +187,7 @@ def stream_health(spark: SparkSession, folder: str, schema: T.StructType, root:
     state, and are corrected when a late sample lands between two earlier ones."""
     cols = health.metric_columns()
     failed = F.col("collect_error").isNotNull()
-    staged = source(spark, folder, schema).withWatermark("capture_time", delay).select(
+    staged = source(spark, folder, schema).select(
         "sample_id",
         "db_id",
         F.unix_micros("capture_time").alias("capture_us"),
@@ -163,17 +201,14 @@ def stream_health(spark: SparkSession, folder: str, schema: T.StructType, root:
         "deadlocks_cum",
         "capture_time",
     )
-    run_fn = fold.horizon_fold(
-        fold.health_step, "sample_id", ["capture_us"], None,
-        ["sample_id", "db_id", "capture_us", "cpu_pct", "memory_pct", "conn_pct", "connections", "locks", "disk_usage_mb", "failed"],
-    )
-    out = staged.groupBy("db_id").applyInPandasWithState(run_fn, HEALTH_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
-    writer = out.writeStream.format("parquet").option("path", f"{root}/graded").option("checkpointLocation", f"{root}/_checkpoint")
-    run_available(writer.outputMode("append"))
+    output = ["sample_id", "db_id", "capture_us", "cpu_pct", "memory_pct", "conn_pct", "connections", "locks", "disk_usage_mb", "failed"]
+    _folded(staged, "db_id", "capture_time", delay, (fold.health_step, "sample_id", "capture_us", None, output), HEALTH_FOLD_OUT, root, "graded")
 
 
-def stream_health_result(spark: SparkSession, root: str, thresholds: health.HealthThresholds = health.HealthThresholds()) -> DataFrame:
-    rows = latest_per_key(spark.read.parquet(f"{root}/graded"), ["sample_id"], ["version"])
+def stream_health_result(spark: SparkSession, root: str, thresholds: health.HealthThresholds = health.HealthThresholds(), counters: DataFrame | None = None) -> DataFrame:
+    """All graded samples. With ``counters``, the stream's whole input, databases with late samples are
+    graded again from it."""
+    rows, late = _final(spark.read.parquet(f"{root}/graded"), "sample_id", "db_id")
     typed = rows.select(
         "sample_id",
         "db_id",
@@ -187,14 +222,15 @@ def stream_health_result(spark: SparkSession, root: str, thresholds: health.Heal
         F.col("disk_usage_mb").cast("decimal(14,2)").alias("disk_usage_mb"),
         F.when(F.col("failed"), F.lit("x")).alias("collect_error"),
     )
-    return typed.withColumn("grade", health.grade_of(thresholds)).select(*health.CYCLE_COLUMNS)
+    graded = typed.withColumn("grade", health.grade_of(thresholds)).select(*health.CYCLE_COLUMNS)
+    return _rerun(graded, late, "db_id", counters, lambda c: health.graded_samples(c, thresholds))
 
 
 def stream_latest_gauges(spark: SparkSession, graded_folder: str, root: str) -> None:
     """Keep each database's newest graded sample (by capture time, then sample id) current as
     graded rows stream in; an older sample arriving later never replaces a newer one."""
     graded = spark.readStream.schema(spark.read.parquet(graded_folder).schema).parquet(graded_folder)
-    newest = graded.groupBy("db_id").agg(F.max(F.struct("capture_us", "sample_id", "version", "cpu_pct", "connections", "deadlocks", "failed", "locks", "memory_pct", "conn_pct")).alias("g"))
+    newest = graded.where("not late").groupBy("db_id").agg(F.max(F.struct("capture_us", "sample_id", "version", "cpu_pct", "connections", "deadlocks", "failed", "locks", "memory_pct", "conn_pct")).alias("g"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("db_id", "g.*", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(f"{root}/gauges/batch_id={batch_id}")
@@ -216,25 +252,26 @@ def stream_gauges_result(spark: SparkSession, root: str, graded_root: str, conne
 # ---------------------------------------------------------------- replication polls
 
 
-LAG_FOLD_OUT = "id long, primary_id long, captured_us long, lag_seconds double, scenario string, version long"
+LAG_FOLD_OUT = "id long, primary_id long, captured_us long, lag_seconds double, scenario string"
 
 
 def stream_graded_lag(spark: SparkSession, folder: str, schema: T.StructType, root: str, delay: str = "1 hour") -> None:
     """Grade lag polls as they arrive and carry each primary's latest scenario label forward."""
-    staged = source(spark, folder, schema).withWatermark("captured_at", delay).select(
+    staged = source(spark, folder, schema).select(
         "id", "primary_id", F.unix_micros("captured_at").alias("captured_us"), "lag_seconds", "scenario_label", "captured_at"
     )
-    run_fn = fold.horizon_fold(fold.label_step, "id", ["captured_us"], None, ["id", "primary_id", "captured_us", "lag_seconds"])
-    out = staged.groupBy("primary_id").applyInPandasWithState(run_fn, LAG_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
-    writer = out.writeStream.format("parquet").option("path", f"{root}/graded").option("checkpointLocation", f"{root}/_checkpoint")
-    run_available(writer.outputMode("append"))
+    output = ["id", "primary_id", "captured_us", "lag_seconds"]
+    _folded(staged, "primary_id", "captured_at", delay, (fold.label_step, "id", "captured_us", None, output), LAG_FOLD_OUT, root, "graded")
 
 
-def stream_graded_lag_result(spark: SparkSession, root: str) -> DataFrame:
-    rows = latest_per_key(spark.read.parquet(f"{root}/graded"), ["id"], ["version"])
-    return rows.select(
+def stream_graded_lag_result(spark: SparkSession, root: str, polls: DataFrame | None = None) -> DataFrame:
+    """All graded polls. With ``polls``, the stream's whole input, primaries with late polls are graded
+    again from it."""
+    rows, late = _final(spark.read.parquet(f"{root}/graded"), "id", "primary_id")
+    graded = rows.select(
         "id", "primary_id", F.coalesce("lag_seconds", F.lit(0.0)).alias("lag"), replication.lag_grade_of(F.col("lag_seconds")).alias("grade"), "scenario"
     )
+    return _rerun(graded, late, "primary_id", polls, replication.graded_lag)
 
 
 # ---------------------------------------------------------------- statement sampling
@@ -269,15 +306,13 @@ def stream_statement_result(spark: SparkSession, root: str, n: int = 40, min_ms:
 # ---------------------------------------------------------------- stock ledger
 
 
-LEDGER_FOLD_OUT = "id long, producto_id long, accepted boolean, reason string, stock_after_cents long, version long"
+LEDGER_FOLD_OUT = "id long, producto_id long, accepted boolean, reason string, stock_after_cents long"
 
 
 def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root: str, delay: str = "1 day") -> None:
     """Keep stock balances current as movements stream in any order: decisions follow (ts, id)
     order, and a late movement re-decides the movements after it within the lateness allowed."""
-    # A movement id counts once: a repeated id keeps its first arrival.
-    moves = source(spark, folder, schema).withWatermark("ts_event", delay).dropDuplicatesWithinWatermark(["id"])
-    staged = moves.select(
+    staged = source(spark, folder, schema).select(
         "id",
         "producto_id",
         F.unix_micros("ts_event").alias("ts_us"),
@@ -288,15 +323,19 @@ def stream_ledger(spark: SparkSession, folder: str, schema: T.StructType, root:
     # A movement without a time sorts before every other one of its product, so its decision
     # never depends on the others: refused, with the opening stock (0).
     untimed = {"accepted": False, "reason": "missing_time", "stock_after_cents": 0}
-    run_fn = fold.horizon_fold(fold.ledger_step, "id", ["ts_us"], 0, ["id", "producto_id"], unordered_result=untimed)
-    out = staged.groupBy("producto_id").applyInPandasWithState(run_fn, LEDGER_FOLD_OUT, fold.STATE_SCHEMA, "append", "NoTimeout")
-    writer = out.writeStream.format("parquet").option("path", f"{root}/ledger").option("checkpointLocation", f"{root}/_checkpoint")
-    run_available(writer.outputMode("append"))
+    _folded(staged, "producto_id", "ts_event", delay, (fold.ledger_step, "id", "ts_us", 0, ["id", "producto_id"]), LEDGER_FOLD_OUT, root, "ledger", untimed)
+
+
+def stream_ledger_result(spark: SparkSession, root: str, movements: DataFrame | None = None) -> DataFrame:
+    """The decision on every movement. With ``movements``, the stream's whole input, products with late
+    movements are decided again from it."""
+    rows, late = _final(spark.read.parquet(f"{root}/ledger"), "id", "producto_id")
+    decided = rows.select("id", "producto_id", "accepted", from_cents("stock_after_cents").alias("stock_after"))
 
+    def batch(moves: DataFrame) -> DataFrame:
+        return ledger.stock_ledger(moves.withColumn("ts", F.col("ts_event")).withColumn("tipo", F.lit(None).cast("string")))
 
-def stream_ledger_result(spark: SparkSession, root: str) -> DataFrame:
-    rows = latest_per_key(spark.read.parquet(f"{root}/ledger"), ["id"], ["version"])
-    return rows.select("id", "producto_id", "accepted", from_cents("stock_after_cents").alias("stock_after"))
+    return _rerun(decided, late, "producto_id", movements, batch)
 
 
 # ---------------------------------------------------------------- alert engine

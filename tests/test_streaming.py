@@ -120,3 +120,38 @@ def test_stream_trailing_windows(spark):
     out = rows(jobs.stream_trailing_result(spark, root), "window_start")
     start = T0.replace(tzinfo=None)
     assert out == [(start, start + dt.timedelta(hours=1), 3, 1, 0, 10), (start + dt.timedelta(hours=1), start + dt.timedelta(hours=2), 1, 0, 1, 3)]
+
+
+def test_late_movements_are_kept_and_a_batch_rerun_applies_them(spark):
+    """Movement 5 comes two days after its product's later ones, with an allowed lateness of one day."""
+    data = [(0, 1, 7, 0, 10, True), (0, 2, 7, 60, 4, False), (1, 3, 7, 70, 6, False), (2, 4, 7, 80, 1, False), (3, 5, 7, 1, 3, True), (3, 6, 8, 1, 2, True)]
+    df = spark.createDataFrame(
+        [(b, i, p, T0 + dt.timedelta(hours=h), Decimal(n), inflow) for b, i, p, h, n, inflow in data],
+        "_batch int, id bigint, producto_id bigint, ts_event timestamp, cantidad decimal(18,2), is_inflow boolean",
+    )
+    folder, root = _folder(spark, "late-moves"), _folder(spark, "late-ledger")
+    _write_batches(df, [0, 1, 2, 3], folder)
+    jobs.stream_ledger(spark, folder, df.drop("_batch").schema, root)
+    assert [r.id for r in jobs.late_rows(spark, root, "ledger").collect()] == [5]
+    streamed = rows(jobs.stream_ledger_result(spark, root).select("id", "accepted"), "id")
+    assert streamed == [(1, True), (2, True), (3, True), (4, False), (6, True)]
+    rerun = rows(jobs.stream_ledger_result(spark, root, df.drop("_batch")), "id")
+    moves = df.drop("_batch").withColumn("ts", F.col("ts_event")).withColumn("tipo", F.lit("x"))
+    assert rerun == rows(ledger.stock_ledger(moves).select("id", "producto_id", "accepted", "stock_after"), "id")
+    assert [r[2] for r in rerun] == [True] * 6
+
+
+def test_deadlocks_and_windows_take_rows_of_any_age(spark):
+    """A transaction that ended 40 days before those already seen, delivered twice."""
+    old = T0 - dt.timedelta(days=40)
+    tx = [(0, 1, T0), (0, 2, T0), (1, 3, old), (2, 3, old), (2, 1, T0)]
+    df = spark.createDataFrame([(b, i, 1, "s", "UPDATE", end, end, 4, "DEADLOCK") for b, i, end in tx],
+        "_batch int, id bigint, db_id bigint, session string, operacion string, inicio timestamp, fin timestamp, wait_time int, lock_type string")
+    folder = _folder(spark, "old-tx")
+    _write_batches(df, [0, 1, 2], folder)
+    schema, recorded = df.drop("_batch").schema, spark.createDataFrame([(2,)], "tx_log_id bigint")
+    roots = [_folder(spark, name) for name in ("old-events", "old-windows")]
+    jobs.stream_deadlock_events(spark, folder, schema, recorded, roots[0])
+    assert rows(jobs.stream_deadlock_result(spark, roots[0]).select("tx_log_id"), "tx_log_id") == [(1,), (3,)]
+    jobs.stream_trailing_stats(spark, folder, schema, roots[1])
+    assert [r[2:] for r in rows(jobs.stream_trailing_result(spark, roots[1]), "window_start")] == [(2, 2, 0, 4), (3, 3, 0, 4)]
