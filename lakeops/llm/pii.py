@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-RUN = re.compile(r"[+(]*[0-9](?:[\x20().+0-9-]*[0-9])?")
-GROUP = re.compile(r"([+(]*)([0-9]+)")
+RUN = re.compile(r"(?<![+(])[+(]*+[0-9](?:[\x20().+0-9-]*[0-9])?")
+GROUP = re.compile(r"(?<![+(])([+(]*+)([0-9]+)")
 
 Span = tuple[str, int, int]
 
@@ -73,47 +75,68 @@ def base_spans(text: str) -> list[Span]:
 
 
 class Run:
-    """Neighbouring digit groups with the scores' features of all candidate segments."""
+    """Neighbouring digit groups; any stretch of up to MAX_GROUPS of them is a candidate segment."""
 
     def __init__(self, text: str, start: int, fixed: list[Span]) -> None:
-        self.groups = [(start + m.start(), start + m.start(2), start + m.end()) for m in GROUP.finditer(text)]
-        n = len(self.groups)
-        starts = {at: i for i, g in enumerate(self.groups) for at in range(g[0], g[1] + 1)}
+        found = list(GROUP.finditer(text))
+        self.groups = [(start + m.start(), start + m.start(2), start + m.end()) for m in found]
+        starts = {at: i for i, g in enumerate(self.groups) for at in (max(g[0], g[1] - 1), g[1])}
         ends = {g[2]: i + 1 for i, g in enumerate(self.groups)}
         self.gold = {(starts[a], ends[b], KINDS.index(kind)) for kind, a, b in fixed if a in starts and b in ends}
-        blocked = {k for i, j, _ in self.gold for k in range(i, j)}
-        self.covered = len(blocked) == n
-        self.segments, rows = [], []
-        for i in range(n):
-            for j in range(i + 1, min(n, i + MAX_GROUPS) + 1):
-                part = text[self.groups[i][0] - start : self.groups[j - 1][2] - start]
-                features = self._features(part, [text[a - start : b - start] for _, a, b in self.groups[i:j]])
-                for kind in (1, 2, 3):
-                    self.segments.append((i, j, kind))
-                    rows.append((kind, features))
-        self.features = np.zeros((len(rows), len(KINDS), len(rows[0][1]) if rows else 0))
-        for k, (kind, features) in enumerate(rows):
-            self.features[k, kind] = features
-        self.features = self.features.reshape(len(rows), -1)
-        self.free = [i not in blocked for i in range(n)]
-
-    @staticmethod
-    def _features(part: str, groups: list[str]) -> list[float]:
-        digits, between = "".join(groups), set(re.sub(r"[0-9]", "", part))
-        sizes = [len(g) for g in groups]
-        four = len(groups) == 4 and between == {"."}
-        return [
-            1.0,
-            float(four and all(int(g) <= 255 for g in groups if len(g) <= 3) and max(sizes) <= 3),
-            float(14 <= len(digits) <= 19 and luhn(digits)),
-            float(len(digits) == 16),
-            float(between <= {" ", "-"}),
-            float(10 <= len(digits) <= 15),
-            float(part[0] == "+"),
-            float("+" in part[1:]),
-            float(sizes[-3:] == [3, 3, 4]),
-            float(len(groups) <= 5),
+        self.covered = len({k for i, j, _ in self.gold for k in range(i, j)}) == len(found)
+        self.digits = [m[2] for m in found]
+        self.sizes = np.array([len(d) for d in self.digits])
+        self.small = np.array([len(d) <= 3 and int(d) <= 255 for d in self.digits])
+        # The characters before each group's digits: signs and brackets of its own, and what parts it from the last one.
+        lead, last = [m[1] for m in found], [0, *(m.end() for m in found)]
+        gap = [text[last[i] : m.start(2)] if i else "" for i, m in enumerate(found)]
+        self.plus_first = np.array([p[:1] == "+" for p in lead])
+        self.plus_own = np.array(["+" in p[1:] for p in lead])
+        self.bare = np.array([not p for p in lead])
+        self.plus, self.dots, self.blanks = (np.array([test(set(g)) for g in gap]) for test in (lambda c: "+" in c, lambda c: c == {"."}, lambda c: c <= {" ", "-"}))
+
+    def features_of(self, width: int) -> np.ndarray:
+        """Features of all segments of ``width`` groups, by their first group."""
+        n = len(self.sizes) - width + 1
+        sums = np.r_[0, np.cumsum(self.sizes)]
+        total = sums[width:] - sums[:-width]
+
+        def within(flags: np.ndarray, some: bool) -> np.ndarray:
+            out = np.full(n, not some)
+            for k in range(1, width):
+                out = out | flags[k : k + n] if some else out & flags[k : k + n]
+            return out
+
+        checked = np.zeros(n)
+        for i in np.flatnonzero((total >= 14) & (total <= 19)).tolist():
+            checked[i] = luhn("".join(self.digits[i : i + width]))
+        four = self.bare[:n] & self.small[:n] & within(self.dots & self.small, False) & (width == 4)
+        last = np.full(n, width >= 3)
+        for back, size in enumerate((4, 3, 3)[:width]):
+            last &= self.sizes[width - 1 - back : width - 1 - back + n] == size
+        columns = [
+            np.ones(n),
+            four,
+            checked,
+            total == 16,
+            self.bare[:n] & within(self.blanks, False),
+            (total >= 10) & (total <= 15),
+            self.plus_first[:n],
+            self.plus_own[:n] | within(self.plus, True),
+            last,
+            np.full(n, width <= 5),
         ]
+        return np.column_stack(columns).astype(float)
+
+    def expand(self) -> None:
+        """All segments with the features of their kinds, to learn from short runs."""
+        n = len(self.groups)
+        by_width = [self.features_of(width) for width in range(1, min(n, MAX_GROUPS) + 1)]
+        self.segments = [(i, j, kind) for i in range(n) for j in range(i + 1, min(n, i + MAX_GROUPS) + 1) for kind in (1, 2, 3)]
+        self.features = np.zeros((len(self.segments), len(KINDS), 10))
+        for k, (i, j, kind) in enumerate(self.segments):
+            self.features[k, kind] = by_width[j - i - 1][i]
+        self.features = self.features.reshape(len(self.segments), -1)
 
     def forward(self, scores: np.ndarray) -> list[float]:
         best = [0.0] + [-math.inf] * len(self.groups)
@@ -142,27 +165,31 @@ class Run:
         return np.array(chance) @ self.features
 
     def best(self, weights: np.ndarray) -> list[Span]:
-        """Spans of the best segmentation; fixed spans are part of it."""
-        scores = (self.features @ weights).tolist()
-        total, back = [0.0] + [-math.inf] * len(self.groups), [None] * (len(self.groups) + 1)
-        order = sorted(range(len(scores)), key=lambda k: self.segments[k][1])
-        k = 0
-        for j in range(1, len(total)):
-            total[j] = total[j - 1]
-            while k < len(order) and self.segments[order[k]][1] == j:
-                i, _, kind = segment = self.segments[order[k]]
-                value = total[i] + scores[order[k]] + (FIXED if segment in self.gold else 0.0)
-                if value > total[j]:
-                    total[j], back[j] = value, segment
-                k += 1
-        out, j = [], len(self.groups)
+        """Spans of the best segmentation; fixed spans are part of it. Memory and time grow with the groups."""
+        n, weights = len(self.groups), weights.reshape(len(KINDS), -1)[1:]
+        scores, kinds = [], []
+        for width in range(1, min(n, MAX_GROUPS) + 1):
+            each = self.features_of(width) @ weights.T
+            for i, j, kind in self.gold:
+                if j - i == width and kind:
+                    each[i, kind - 1] += FIXED
+            scores.append(each.max(axis=1).tolist())
+            kinds.append(each.argmax(axis=1))
+        total, back = [0.0] * (n + 1), [0] * (n + 1)
+        for j in range(1, n + 1):
+            top, chosen = total[j - 1], 0
+            for width in range(min(j, MAX_GROUPS), 0, -1):
+                value = total[j - width] + scores[width - 1][j - width]
+                if value > top:
+                    top, chosen = value, width
+            total[j], back[j] = top, chosen
+        out, j = [], n
         while j:
-            if back[j] is None:
-                j -= 1
-                continue
-            i, _, kind = back[j]
-            out.append((KINDS[kind], self.groups[i][0 if KINDS[kind] == "phone" else 1], self.groups[j - 1][2]))
-            j = i
+            i = j - back[j]
+            if i < j:
+                kind = KINDS[kinds[j - i - 1][i] + 1]
+                out.append((kind, self.groups[i][0 if kind == "phone" else 1], self.groups[j - 1][2]))
+            j = min(i, j - 1)
         return out
 
 
@@ -209,6 +236,8 @@ def learn_weights(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     picked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("text")
     runs = map_batches(picked, make, "run string").distinct().orderBy(F.xxhash64("run"), "run").limit(SAMPLE_RUNS).collect()
     examples = _examples([r.run for r in runs])
+    for example in examples:
+        example.expand()
     size = len(KINDS) * 10
     if not any(e.gold for e in examples):
         return np.full(size, -1.0)
@@ -225,10 +254,12 @@ def find_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool
     """All spans by start and kind, each with whether a fixed pattern found it."""
     base = base_spans(text)
     found = {(*s, True) for s in base}
+    starts, ends = [s[1] for s in base], list(accumulate((s[2] for s in base), max))  # ends: the furthest so far
     for run in _runs(text):
-        inside = [s for s in base if s[1] < run.end() and run.start() < s[2]]
+        inside = base[bisect_right(ends, run.start()) : bisect_left(starts, run.end())]
         for kind, a, b in Run(run[0], run.start(), inside).best(weights):
-            if not any(x < b and a < y for _, x, y in inside):
+            before = bisect_left(starts, b)
+            if not before or ends[before - 1] <= a:
                 found.add((kind, a, b, False))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -84,6 +85,42 @@ def test_toxicity_learns_folded_terms(spark):
     assert toxicity.learn_lexicon(docs, labels.limit(0)) == {}
 
 
+def test_odd_texts_take_linear_time():
+    """Rows of brackets and signs, and a megabyte of numbers, made up for the test."""
+    weights = np.full(40, -1.0)
+    start = time.monotonic()
+    for text in ("(" * 1_000_000, "+" * 1_000_000, "1(" + "(" * 1_000_000 + ") 2", "+1" + "(" * 1_000_000, "1 " + "(" * 500_000 + ")" * 500_000 + "4"):
+        assert pii.find_spans(text, weights) == []
+    numbers = "4111 1111 1111 1111, 10.0.0.1; " + "12 345 " * 150_000
+    assert [s[0] for s in pii.find_spans(numbers, weights) if s[1] < 31] == ["card", "ip"]
+    assert time.monotonic() - start < 60
+
+
+def test_best_segmentation_matches_all_segmentations():
+    rng, kinds = random.Random(9), np.random.default_rng(4)
+
+    def score_all(run, weights):
+        """The best total over every way to cut the groups into segments of a kind or single groups without one."""
+        n, each = len(run.groups), weights.reshape(4, -1)
+        parts = {(i, i + w): max(run.features_of(w)[i] @ each[k] for k in (1, 2, 3)) for w in range(1, min(n, 8) + 1) for i in range(n - w + 1)}
+
+        def rest(i):
+            return 0.0 if i == n else max(rest(i + 1), *(parts[i, j] + rest(j) for j in range(i + 1, min(n, i + 8) + 1)))
+
+        return rest(0)
+
+    for _ in range(200):
+        text = "".join(str(rng.randrange(10 ** rng.randint(1, 5))) + rng.choice((" ", "-", ".", " +", " (")) for _ in range(rng.randint(1, 7))) + "7"
+        weights = kinds.normal(size=40)
+        run = pii.Run(text, 0, [])
+        spans, total = run.best(weights), 0.0
+        for kind, a, b in spans:
+            i = next(k for k, g in enumerate(run.groups) if a in (g[0], g[1]))
+            j = next(k for k, g in enumerate(run.groups) if b == g[2]) + 1
+            total += run.features_of(j - i)[i] @ weights.reshape(4, -1)[pii.KINDS.index(kind)]
+        assert abs(total - score_all(run, weights)) < 1e-9
+
+
 def test_personal_data_spans(spark):
     def plain(text):
         def digits(s):
