@@ -71,7 +71,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> d
         return work
 
     signed = map_batches(texts_of.select(F.col("toxic").cast("int"), "words"), sign, "toxic int, words string, mark long")
-    taught = written(signed.dropDuplicates(["mark"]).select("toxic", "words"), "toxicity-sample")
+    # The first of them in text order, so that the order of the rows doesn't matter.
+    first = signed.groupBy("mark").agg(F.min(F.struct("words", "toxic")).alias("first"))
+    taught = written(first.select("first.toxic", "first.words"), "toxicity-sample")
 
     def count():
         def work(batch):
@@ -133,7 +135,13 @@ class Matcher:
         padded, found, excused = f" {words} ", [], []
         for end, (length, weight) in self.automaton.iter(padded):
             (found if weight else excused).append((end - length + 1, end, weight))
-        total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y, _ in excused))
+        # Matches come by their end, so of the exceptions that end at or after a match the least start decides.
+        total, least, k = 0.0, len(padded), len(excused)
+        for a, b, w in reversed(found):
+            while k and excused[k - 1][1] >= b:
+                k -= 1
+                least = min(least, excused[k][0])
+            total += 0.0 if least <= a else w
         return 1 - math.exp(-total / math.sqrt(padded.count(" ") - 1))
 
 
