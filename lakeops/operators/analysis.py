@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeops.functions import half_up
+from lakeops.functions import half_up, pct
 from lakeops.operators.ordering import descending_running_total, rank_rows, top_k
 from lakeops.session import cut_lineage
 
@@ -132,3 +132,20 @@ def business_analysis_report(silver: DataFrame, k: int = 10, share: float = 0.80
     for s in sections[1:]:
         out = out.unionByName(s)
     return out
+
+
+def customer_cohorts(silver: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase: how many bought again, and for how much, in
+    each later month. Purchases are first summed per customer and month, so the windows see at most one row
+    a month of any customer, however much one buys."""
+    month = (F.year("fecha") * 12 + F.month("fecha") - 1).alias("_month")
+    monthly = silver.filter(F.col("id_cliente").isNotNull()).groupBy("id_cliente", month).agg(F.sum("total_venta").alias("_spent"))
+    first = F.min("_month").over(Window.partitionBy("id_cliente"))
+    cohorts = monthly.withColumn("_first", first).groupBy("_first", (F.col("_month") - F.col("_first")).alias("meses")).agg(
+        F.count(F.lit(1)).alias("clientes"), F.coalesce(F.sum("_spent"), F.lit(0)).cast(MONEY).alias("ingresos")
+    )
+    members = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("_first"))
+    return cohorts.withColumn("_members", members).select(
+        F.make_date(F.floor(F.col("_first") / 12).cast("int"), F.col("_first") % 12 + 1, F.lit(1)).alias("cohorte"),
+        "meses", "clientes", "ingresos", pct("clientes", "_members").alias("retencion_pct"),
+    )

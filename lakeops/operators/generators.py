@@ -161,11 +161,12 @@ def generate_loan_book(seed_table: DataFrame, seed: int = 42, requests_per_user:
 
 
 def generate_telemetry(databases: DataFrame, as_of: dt.datetime, seed: int = 42) -> dict[str, DataFrame]:
-    """Demo telemetry per database: two-hourly metric samples for the 7 days before ``as_of``,
-    500 transactions over 14 days and 12 slow statements of 600 + 180 g ms (g = 1..12)."""
+    """Demo telemetry per database: two-hourly metric samples for the 7 days up to ``as_of``, 500
+    transactions that start whole hours before it, over 14 days, and 12 slow statements of
+    600 + 180 g ms (g = 1..12)."""
     dbs = databases.select(F.col("id").alias("db_id"))
     end = ts_lit(as_of)
-    metrics = dbs.select("db_id", F.explode(F.sequence(F.lit(1), F.lit(84))).alias("k")).select(
+    metrics = dbs.select("db_id", F.explode(F.sequence(F.lit(0), F.lit(83))).alias("k")).select(
         "db_id",
         (end - F.make_dt_interval(F.lit(0), F.col("k") * 2)).alias("capture_time"),
         F.round(F.lit(10) + F.pmod(F.xxhash64(F.lit(seed), "db_id", "k"), F.lit(8000)) / F.lit(100.0), 2).cast("decimal(5,2)").alias("cpu_pct"),
@@ -183,7 +184,7 @@ def generate_telemetry(databases: DataFrame, as_of: dt.datetime, seed: int = 42)
     locks = ["SHARED", "EXCLUSIVE", "DEADLOCK", "TIMEOUT"]
     tx = dbs.select("db_id", F.explode(F.sequence(F.lit(1), F.lit(500))).alias("k")).select(
         "db_id",
-        (end - F.make_dt_interval(F.lit(0), F.lit(0), (F.pmod(F.xxhash64(F.lit(seed), "db_id", "k"), F.lit(20160))).cast("int"))).alias("inicio"),
+        (end - F.make_dt_interval(F.lit(0), F.pmod(F.xxhash64(F.lit(seed), "db_id", "k"), F.lit(14 * 24)).cast("int"))).alias("inicio"),
         _pick(ops, F.pmod(F.xxhash64(F.lit(seed + 2), "db_id", "k"), F.lit(4))).alias("operacion"),
         _pick(locks, F.pmod(F.xxhash64(F.lit(seed + 3), "db_id", "k"), F.lit(4))).alias("lock_type"),
         F.pmod(F.xxhash64(F.lit(seed + 4), "db_id", "k"), F.lit(3000)).cast("int").alias("wait_time"),

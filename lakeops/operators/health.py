@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import clamp, half_up, pct
-from lakeops.functions.timefns import in_window
+from lakeops.functions.timefns import MICROS_PER_DAY, in_window, ts_lit
 from lakeops.operators.ordering import day_bucket, last_non_null, latest_per_key
 
 GRADES = ["HEALTHY", "WARNING", "CRITICAL"]
@@ -228,6 +228,46 @@ def metric_history(graded: DataFrame, n: int = 60) -> DataFrame:
     )
 
 
+def disk_growth_forecast(counters: DataFrame, connections: DataFrame, as_of: dt.datetime, horizon_days: int = 90, days: int = 30) -> DataFrame:
+    """Per registered database the least-squares line through its disk use of the last ``days`` days, and where
+    it leads ``horizon_days`` after ``as_of`` (at least 0). Both are null with samples at fewer than two times.
+
+    The sums are whole numbers (microseconds and hundredths of a MB), exact in any order of arrival. Before
+    they are divided they are moved to the whole mean, so that no digits cancel out.
+    """
+    recent = counters.filter(in_window("capture_time", as_of, dt.timedelta(days=days), include_start=True) & ~_failed())
+    sampled = distinct_samples(recent).select("db_id", "sample_id", "capture_time", metric_columns()["disk_usage_mb"].alias("disk"))
+    whole = "decimal(38,0)"
+    points = sampled.filter("disk is not null").withColumns({
+        "x": (F.unix_micros("capture_time") - F.unix_micros(ts_lit(as_of))).cast("decimal(14,0)"),
+        "y": (F.col("disk") * 100).cast("decimal(16,0)"),
+    })
+    x, y = F.col("x"), F.col("y")
+    sums = points.groupBy("db_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("capture_time", "sample_id", "disk")).alias("last"), (F.min("x") < F.max("x")).alias("moves"),
+        *[F.sum(c).cast(whole).alias(name) for name, c in {"sx": x, "sy": y, "sxx": x * x, "sxy": x * y}.items()],
+    )
+    for axis in ("x", "y"):
+        mean = F.call_function("div", F.col(f"s{axis}"), F.col("n").cast("decimal(20,0)"))
+        sums = sums.withColumn(f"m{axis}", mean.cast("decimal(17,0)"))
+        sums = sums.withColumn(f"r{axis}", (F.col(f"s{axis}") - F.col(f"m{axis}") * F.col("n")).cast("double"))
+
+    def about_mean(a: str, b: str) -> Column:
+        product = F.col(f"s{a}{b}") - F.col(f"m{a}") * F.col(f"s{b}") - F.col(f"m{b}") * F.col(f"s{a}") + F.col(f"m{a}") * F.col(f"m{b}") * F.col("n")
+        return product.cast("double") - F.col(f"r{a}") * F.col(f"r{b}") / F.col("n")
+
+    slope = F.when(F.col("moves"), about_mean("x", "y") / about_mean("x", "x"))
+    ahead = F.lit(float(horizon_days * MICROS_PER_DAY)) - F.col("sx").cast("double") / F.col("n")
+    trend = sums.withColumn("slope", slope).select(
+        "db_id", "n", "last.disk", (F.col("slope") * (MICROS_PER_DAY / 100)).alias("mb_por_dia"),
+        ((F.col("sy").cast("double") / F.col("n") + F.col("slope") * ahead) / 100).alias("_ahead"),
+    )
+    return connections.select(F.col("id").alias("db_id")).join(trend, "db_id", "left").select(
+        "db_id", F.coalesce("n", F.lit(0)).alias("muestras"), F.col("disk").alias("actual_mb"), "mb_por_dia",
+        F.when(F.col("_ahead").isNotNull(), F.greatest("_ahead", F.lit(0.0))).alias("previsto_mb"),
+    )
+
+
 def connection_status(connections: DataFrame, counters: DataFrame) -> DataFrame:
     """Status after the latest probe (newest sample by (capture_time, sample_id)): ACTIVE on
     success, ERROR on failure. Only PostgreSQL databases are polled; others keep their status."""

@@ -126,24 +126,28 @@ def _source_rank() -> Column:
     return F.coalesce(rank, F.lit(len(SOURCE_RANK)))
 
 
-def dedup_sales(sales: DataFrame) -> DataFrame:
+def preferred_copy() -> Column:
+    """A struct that is smallest for the copy of a sale id that survives; its field ``row`` is that copy."""
+    order_fields: list[Column] = [_source_rank().alias("k_src")]
+    for i, name in enumerate(SALE_COLUMNS[2:]):
+        order_fields.append(F.col(name).isNull().alias(f"k_null{i}"))
+        order_fields.append(F.col(name).alias(f"k_val{i}"))
+    return F.struct(*order_fields, F.struct(*SALE_COLUMNS).alias("row"))
+
+
+def dedup_sales(sales: DataFrame, **over_copies: Column) -> DataFrame:
     """One row per non-null ``id_venta``. Survivor: csv, then json, then xml; within a feed the row
-    that is smallest in the remaining columns (column order, ascending, nulls last).
+    that is smallest in the remaining columns (column order, ascending, nulls last). ``over_copies``
+    names aggregates over all copies of a sale id that are kept beside the survivor.
 
     Implemented as an aggregation of a struct key, so Spark combines map-side before the shuffle and
     a sale id repeated in a large share of the rows does not overload one task.
     """
-    order_fields: list[Column] = [_source_rank().alias("k_src")]
-    for i, name in enumerate(SALE_COLUMNS[2:]):
-        order_fields.append(F.col(name).isNull().alias(f"k_null{i}"))
-        order_fields.append(F.col(name).alias(f"k_val{i}"))
-    row = F.struct(*[F.col(c) for c in SALE_COLUMNS])
-    best = F.min(F.struct(*order_fields, row.alias("row"))).alias("best")
     return (
         sales.filter(F.col("id_venta").isNotNull())
         .groupBy("id_venta")
-        .agg(best)
-        .select(*[F.col(f"best.row.{c}").alias(c) for c in SALE_COLUMNS])
+        .agg(F.min(preferred_copy()).alias("best"), *[c.alias(name) for name, c in over_copies.items()])
+        .select(*[F.col(f"best.row.{c}").alias(c) for c in SALE_COLUMNS], *over_copies)
     )
 
 
@@ -174,13 +178,18 @@ def standardize_sales(sales: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def quality_filter(sales: DataFrame, max_qty: int | None = None) -> DataFrame:
-    """Keep rows with a date, a positive quantity and a positive price (and quantity <= max_qty
-    when given). A null in any tested column drops the row."""
+def is_valid_sale(max_qty: int | None = None) -> Column:
+    """A date, a positive quantity and a positive price (and quantity <= max_qty when given); false
+    where a tested column is null."""
     cond = F.col("fecha").isNotNull() & (F.col("cantidad") > 0) & (F.col("precio_unitario") > 0)
     if max_qty is not None:
         cond = cond & (F.col("cantidad") <= max_qty)
-    return sales.filter(F.coalesce(cond, F.lit(False)))
+    return F.coalesce(cond, F.lit(False))
+
+
+def quality_filter(sales: DataFrame, max_qty: int | None = None) -> DataFrame:
+    """Keep the valid sales."""
+    return sales.filter(is_valid_sale(max_qty))
 
 
 def silver_sales(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataFrame) -> DataFrame:
@@ -222,6 +231,30 @@ def month_close_restatement(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed
     ).withColumn("diferencia", (F.col("total_actual") - F.col("total_cierre")).cast("decimal(18,2)"))
 
 
+REFUND_EVENT = "reembolso_web"
+
+
+def net_revenue_report(pos_feed: DataFrame, web_feed: DataFrame, fleet_feed: DataFrame) -> DataFrame:
+    """Sales, refunds and net revenue per month of silver sales. A web sale is a refund if any parsed
+    line with its id has the refund event; this is found while its copies are merged, so the feed is
+    parsed once and not joined again."""
+    refund = (F.col("evento") == REFUND_EVENT).alias("reembolso")
+    copies = normalize_pos(pos_feed).unionByName(
+        normalize_web(parse_web_lines(web_feed, keep_text=True), refund), allowMissingColumns=True
+    ).unionByName(normalize_fleet(parse_fleet_xml(fleet_feed, keep_text=True)), allowMissingColumns=True)
+    silver = quality_filter(standardize_sales(dedup_sales(copies, reembolso=F.max("reembolso")), "reembolso"))
+    returned = (F.col("fuente") == "json") & F.coalesce("reembolso", F.lit(False))
+    zero = F.lit(0).cast("decimal(18,2)")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("total_venta"))).cast("decimal(18,2)"), zero)
+
+    return silver.groupBy("anio", "mes").agg(
+        F.count_if(~returned).alias("ventas"), F.count_if(returned).alias("devoluciones"),
+        total(~returned).alias("total_ventas"), total(returned).alias("total_devuelto"),
+    ).withColumn("total_neto", (F.col("total_ventas") - F.col("total_devuelto")).cast("decimal(18,2)"))
+
+
 def feed_quality_report(read: DataFrame, normalized: DataFrame, kept: DataFrame) -> DataFrame:
     """Where each feed's records end: ``read`` has the feeds' input and unparsed rows (``fuente``, ``leidas``,
     ``sin_parsear``), ``normalized`` all parsed rows and ``kept`` one row per sale id."""

@@ -80,6 +80,10 @@ def metric_history(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame
     return health.metric_history(_graded(spark, data_dir), n)
 
 
+def disk_growth_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, horizon_days: int = 90) -> DataFrame:
+    return health.disk_growth_forecast(read_table(spark, data_dir, "health_counters"), read_table(spark, data_dir, "db_connections"), as_of, horizon_days)
+
+
 def connection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.connection_status(
         read_table(spark, data_dir, "db_connections"), read_table(spark, data_dir, "health_counters")

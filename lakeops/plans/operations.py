@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.operators import alerts, backups, health, replication, snapshots, trips
+from lakeops.operators import alerts, backups, demo, health, incidents, replication, settings, snapshots, trips
 from lakeops.operators.tables import table_row_counts as count_rows
 from lakeops.plans.fleet import AS_OF
 from lakeops.session import fresh_dir
@@ -241,6 +241,15 @@ def alert_rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_rule_versions(read_table(spark, data_dir, "control_changes"))
 
 
+def settings_in_force(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return settings.settings_in_force(read_table(spark, data_dir, "control_changes"), as_of)
+
+
+def fleet_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = incidents.critical_events(*[read_table(spark, data_dir, n) for n in ("health_counters", "tx_log", "query_log", "lag_samples")])
+    return incidents.fleet_incident_report(events, read_table(spark, data_dir, "alert_log"))
+
+
 def webhook_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "webhook_payloads")
     return alerts.webhook_alerts(payloads.select(F.col("id").alias("payload_id"), "payload"))
@@ -389,3 +398,17 @@ def generate_telemetry(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     from lakeops.operators.generators import generate_telemetry as gen
 
     return _written_counts(spark, gen(read_table(spark, data_dir, "db_connections"), as_of), fresh_dir(spark, "generated/telemetry"))
+
+
+def demo_telemetry_fill_to(spark: SparkSession, data_dir: str, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Append demo rows below ``folder`` for databases without telemetry and report what each database's
+    dashboards show. Databases that a table has demo rows for get none again, so a rerun changes nothing and
+    completes a run that stopped."""
+    telemetry = {n: read_table(spark, data_dir, n) for n in ("health_counters", "tx_log", "query_log")}
+    databases = read_table(spark, data_dir, "db_connections")
+    demo.fill_tables(demo.without_telemetry(databases, telemetry.values()), folder, as_of)
+    return demo.dashboard_contents(databases, *telemetry.values(), *[spark.read.parquet(f"{folder}/{n}") for n in demo.TABLES])
+
+
+def demo_telemetry_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demo_telemetry_fill_to(spark, data_dir, fresh_dir(spark, "fleet/demo"))

@@ -159,6 +159,10 @@ def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.month_close_restatement(*_feeds(spark, data_dir))
 
 
+def net_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.net_revenue_report(*_feeds(spark, data_dir))
+
+
 def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales from the bronze tables under ``root`` (no raw record is parsed again)."""
     pos = spark.read.parquet(f"{root}/bronze/sales_csv")
@@ -272,6 +276,10 @@ def pareto_count(spark: SparkSession, data_dir: str, share: float = 0.80) -> Dat
     return analysis.pareto_count(silver(spark, data_dir), share)
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.customer_cohorts(silver(spark, data_dir))
+
+
 def business_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four report sections read one materialized silver instead of re-deriving it each."""
     return analysis.business_analysis_report(cut_lineage(silver(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,17 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def rewrite_layer(spark: SparkSession, path: str, keep: Column) -> None:
+    """Overwrite a layer table with those of its rows that ``keep`` holds for. They are written beside the
+    table first, at ``<path>_kept``, so a stop while the table is replaced loses nothing; that copy is emptied
+    at the end."""
+    staged = f"{path}_kept"
+    write_layer(spark.read.parquet(path).filter(keep), staged)
+    kept = spark.read.parquet(staged)
+    write_layer(kept, path)
+    write_layer(spark.createDataFrame([], kept.schema), staged)
+
+
 def read_layer(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """Scan a layer table, whole or projected (only the projected columns are read)."""
     df = spark.read.parquet(path)

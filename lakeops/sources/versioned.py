@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.sources.files import rewrite_layer
+
 HISTORY_SCHEMA = "version bigint, timestamp timestamp, operation string"
 
 
@@ -65,3 +67,9 @@ def snapshot_as_of(spark: SparkSession, path: str, version: int | None = None) -
 def snapshot_history(spark: SparkSession, path: str) -> DataFrame:
     """One row per committed version, newest first."""
     return _history_or_empty(spark, path).select("version", "timestamp", "operation").orderBy(F.desc("version"))
+
+
+def rewrite_versions(spark: SparkSession, path: str, keep: Column) -> None:
+    """Remove rows from every version, current and earlier: only those that ``keep`` holds for stay readable."""
+    for row in _history_or_empty(spark, path).select("version").collect():
+        rewrite_layer(spark, _data_path(path, row["version"]), keep)

@@ -163,7 +163,7 @@ def test_telemetry_per_database(spark):
     made = generators.generate_telemetry(spark.createDataFrame([(3,), (4,)], "id long"), AS_OF)
     assert {n: t.count() for n, t in made.items()} == {"db_metrics": 168, "tx_log": 1000, "query_log": 24}
     assert made["tx_log"].filter("fin > inicio").count() == 1000
-    assert made["db_metrics"].agg(F.min("capture_time"), F.max("capture_time")).first() == (ago(days=7), ago(hours=2))
+    assert made["db_metrics"].agg(F.min("capture_time"), F.max("capture_time")).first() == (ago(hours=166), AS_OF)
 
 
 def test_routing_carries_states_over_days(spark):
