@@ -236,3 +236,16 @@ def alert_rule_versions(control_changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.lead("changed_at").over(edits).alias("valid_to"),
     )
+
+
+def rule_versions_at(control_changes: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The version of each alert rule that holds at ``as_of``; rules created later are absent."""
+    at = ts_lit(as_of)
+    holds = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return alert_rule_versions(control_changes).filter(holds)
+
+
+def rules_in_force(control_changes: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The alert rules at ``as_of`` in the shape of ``rules_frame``."""
+    versions = rule_versions_at(control_changes, as_of)
+    return versions.select("rule_id", "code", "metric_source", *RULE_SETTINGS).withColumnRenamed("rule_id", "id")

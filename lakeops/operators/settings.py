@@ -8,8 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeops.functions.timefns import ts_lit
-from lakeops.operators.alerts import alert_rule_versions
+from lakeops.operators.alerts import rule_versions_at
 from lakeops.operators.health import HealthThresholds
 from lakeops.operators.replication import LagThresholds
 
@@ -35,12 +34,10 @@ def settings_in_force(
     """One row per setting at ``as_of``, with its number in ``valor`` or its text in ``texto``. Each alert rule
     gives eight rows from the version that holds then; a setting that it never got has neither."""
     fixed = control_changes.sparkSession.createDataFrame(fixed_settings(health, lag, backup), "lista string, ajuste string, valor double")
-    at = ts_lit(as_of)
-    holds = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     settings = [F.struct(F.lit(n).alias("ajuste"), F.col(n).cast("double").alias("valor"), no_text.alias("texto")) for n in RULE_NUMBERS]
     settings += [F.struct(F.lit(n).alias("ajuste"), no_number.alias("valor"), F.col(n).cast("string").alias("texto")) for n in RULE_TEXTS]
-    rules = alert_rule_versions(control_changes).filter(holds).select("rule_id", F.inline(F.array(*settings)))
+    rules = rule_versions_at(control_changes, as_of).select("rule_id", F.inline(F.array(*settings)))
     return fixed.withColumns({"rule_id": F.lit(None).cast("bigint"), "texto": no_text}).select("lista", "rule_id", "ajuste", "valor", "texto").unionByName(
         rules.select(F.lit("rule").alias("lista"), "rule_id", "ajuste", "valor", "texto")
     )

@@ -350,15 +350,16 @@ def stream_alerts(
     schema: T.StructType,
     connections: DataFrame,
     fleet: dict[str, DataFrame],
-    rules_path: str,
+    changes_path: str,
     alert_table: str,
     root: str,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """The alert engine as a stream over health counters: on every trigger the rules are read
-    again from ``rules_path`` (edits apply without a restart), the newest sample per database so
-    far is updated, all rules are evaluated at the batch's latest capture time, their cooldown is checked
-    against the alerts already in ``alert_table``, and new OPEN alerts are appended to it.
+    """The alert engine as a stream over health counters: on every trigger the newest sample per
+    database so far is updated, the rules are read again from the control changes at ``changes_path``, all
+    that held at the latest capture time so far are evaluated at that time, their cooldown is checked against
+    the alerts already in ``alert_table``, and new OPEN alerts are appended to it. So an edit needs no restart
+    and counts from its own time, also where samples are caught up on later.
     ``fleet`` holds the deadlock_events, lag_samples and backup_history tables. With ``every``
     (e.g. '45 seconds') the running query is returned; otherwise it processes what is
     available and stops."""
@@ -369,14 +370,14 @@ def stream_alerts(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rules = s.read.parquet(rules_path)
         fresh = batch.select(
             "db_id", "capture_time", "sample_id",
             F.when(failed, F.lit(0)).otherwise(cols["cpu_pct"]).cast("decimal(5,2)").alias("cpu_pct"),
             F.when(failed, F.lit(0)).otherwise(cols["memory_pct"]).cast("decimal(5,2)").alias("memory_pct"),
             F.when(failed, F.lit(0)).otherwise(F.col("conn_count")).cast("bigint").alias("connections"),
         )
-        earlier = _read_or_empty(s, f"{root}/latest", ALERT_LATEST_SCHEMA).filter(F.col("batch_id") < batch_id).drop("batch_id")
+        # Every batch writes the newest sample of all databases, so the previous one has all that came before.
+        earlier = _read_or_empty(s, f"{root}/latest", ALERT_LATEST_SCHEMA).filter(F.col("batch_id") == batch_id - 1).drop("batch_id")
         latest = latest_per_key(earlier.unionByName(fresh), ["db_id"], ["capture_time", "sample_id"])
         latest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
         latest = s.read.parquet(f"{root}/latest/batch_id={batch_id}")
@@ -384,6 +385,7 @@ def stream_alerts(
         if micros is None:
             return
         as_of = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        rules = alerts.rules_in_force(s.read.parquet(changes_path), as_of)
         gaps = backups.backup_rpo_gap(fleet["backup_history"])
         hits = (
             alerts.alert_metric_threshold(latest, connections, rules)

@@ -155,3 +155,28 @@ def test_deadlocks_and_windows_take_rows_of_any_age(spark):
     assert rows(jobs.stream_deadlock_result(spark, roots[0]).select("tx_log_id"), "tx_log_id") == [(1,), (3,)]
     jobs.stream_trailing_stats(spark, folder, schema, roots[1])
     assert [r[2:] for r in rows(jobs.stream_trailing_result(spark, roots[1]), "window_start")] == [(2, 2, 0, 4), (3, 3, 0, 4)]
+
+
+def test_alert_rules_count_from_their_edit(spark):
+    """Three samples at 60 % CPU: the rule's limit is 90 at first, 50 from minute 30, and it is off from minute 90."""
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    root = _folder(spark, "alerts")
+    edits = [(1, "RULE", at(-10), 1, "CPU_HIGH", "cpu_pct", True, 90.0, 5, "WARNING", "EMAIL", 300), (2, "RULE", at(30), 1, "CPU_HIGH", "cpu_pct", None, 50.0, None, None, None, None),
+             (3, "RULE", at(90), 1, "CPU_HIGH", "cpu_pct", False, None, None, None, None, None)]
+    spark.createDataFrame(edits, "id long, kind string, changed_at timestamp, rule_id long, code string, metric_source string, enabled boolean, threshold_num double, window_minutes int, severity string, action string, cooldown_sec int").write.parquet(f"{root}/changes")
+    samples = [(k, k + 1, 1, at(60 * k), 40, 60, 0, 0, 100, 10, 5, 0, None, at(60 * k)) for k in range(3)]
+    _write_batches(spark.createDataFrame(samples, "_batch int, " + COUNTER_SCHEMA), range(3), f"{root}/in")
+    fleet = {
+        "deadlock_events": spark.createDataFrame([], "detected_at timestamp"),
+        "lag_samples": spark.createDataFrame([], "id long, captured_at timestamp, lag_seconds double"),
+        "backup_history": spark.createDataFrame([], "id long, db_id long, kind string, created_at timestamp, restore_point timestamp, purged boolean, local_path string"),
+    }
+    raised = "rule_id long, db_id long, engine_name string, severity string, status string, action_taken string, triggered_at timestamp, condition_text string, message string, detail string"
+    spark.createDataFrame([], raised).write.parquet(f"{root}/alerts/batch_id=__HIVE_DEFAULT_PARTITION__")
+    databases = spark.createDataFrame([(1, "main")], "id long, nombre string")
+    schema = spark.read.parquet(f"{root}/in").schema
+    jobs.stream_alerts(spark, f"{root}/in", schema, databases, fleet, f"{root}/changes", f"{root}/alerts", root)
+    found = jobs.stream_alerts_result(spark, f"{root}/alerts").select("rule_id", "db_id", F.unix_micros("triggered_at"), "condition_text")
+    assert rows(found) == [(1, 1, int(at(60).timestamp()) * 1_000_000, "cpu_pct > 50.0")]
