@@ -2,7 +2,7 @@
 
 Words within one edit of each other share either the first half of the shorter one or its second half.
 So every word joins the sorted list of each half that it may share (second halves with the words
-reversed), and each list is searched by itself. All words of a list are compared with it at once: the
+reversed), and each list is searched by itself. Blocks of words are compared with their lists at once: a
 list is scanned as ranges that share a prefix, each with the banded row of the edit matrix between
 this prefix and a word. Words further down that share the prefix go on from that row, and a range
 whose prefix is more than one edit away from a word is left out for it.
@@ -19,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeops.llm.batches import map_batches, texts, written
+from lakeops.llm.batches import blocks, map_batches, texts, written
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-LIST_ROWS = 1 << 16  # words that are compared at once; a longer list is held whole
+LIST_ROWS = 1 << 16  # words whose lists are held at once; a longer list is held whole
+SEARCHED = 1 << 12  # words that are searched at once, each with all ranges that it may still match
+TEXT_BYTES = 1 << 22  # text whose words are counted at once
 
 
 def vocabulary(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
@@ -32,11 +34,13 @@ def vocabulary(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> Data
 
     def make():
         def work(batch):
-            counts: Counter = Counter()
-            for text in texts(batch.column(0)):
-                counts.update(WORD.findall(text.translate(LOWER)))
-            long = [(w, n) for w, n in counts.items() if len(w) >= min_length]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())], ["word", "n"])
+            sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
+            for start, end in blocks(sizes, TEXT_BYTES):
+                counts: Counter = Counter()
+                for text in texts(batch.column(0).slice(start, end - start)):
+                    counts.update(WORD.findall(text.translate(LOWER)))
+                long = [(w, n) for w, n in counts.items() if len(w) >= min_length]
+                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())], ["word", "n"])
 
         return work
 
@@ -72,11 +76,17 @@ def near_entries(entries: list[bytes], lists: np.ndarray, shared: np.ndarray) ->
         same = (letters[first[open_] + at] == letters[first[open_ - 1] + at]) & (at < size[open_])
         open_ = open_[same]
         common[open_] += 1
+    found = [_near_block(np.arange(at, min(at + SEARCHED, len(entries))), bounds, common, shared, letters, first, size) for at in range(0, len(entries), SEARCHED)]
+    left, right = zip(*found, strict=True)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _near_block(word, bounds, common, shared, letters, first, size) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``near_entries`` whose first word is one of ``word``."""
     left, right = [], []
-    word = np.arange(len(entries))
     which = np.searchsorted(bounds, word, "right") - 1
     low, high = bounds[which], bounds[which + 1]
-    depth = shared.astype(np.int64)
+    depth = shared[word].astype(np.int64)
     one = np.ones(len(word), np.int8)
     before, level, after = one, 0 * one, one  # edits between the prefix and depth - 1, depth and depth + 1 letters of the word
     while len(word):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -133,3 +134,15 @@ def test_spelling_groups_match_all_pairs(spark):
             root = form[root]
         assert (row.n, row.n_near, row.form, row.form_n, row.root) == (counts[w], len(near[w]), form.get(w), counts.get(form.get(w)), root)
     assert spelling.spelling_groups(docs.limit(0)).count() == 0
+
+
+def test_search_of_a_long_list_takes_little_memory():
+    """Words with the same first half are held as one list, however many there are."""
+    rng = random.Random(1)
+    words = sorted({b"abc" + bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(12000)})
+    tracemalloc.start()
+    word, near = spelling.near_entries(words, np.zeros(len(words), np.int64), np.full(len(words), 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(word) == len(near) > len(words)
+    assert peak < 400e6
