@@ -7,11 +7,12 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakeops.operators import health, ledger, replication
 from lakeops.session import workspace
-from lakeops.streaming import jobs
+from lakeops.streaming import fold, jobs
 from tests.conftest import rows
 
 UTC = dt.timezone.utc
@@ -180,3 +181,14 @@ def test_alert_rules_count_from_their_edit(spark):
     jobs.stream_alerts(spark, f"{root}/in", schema, databases, fleet, f"{root}/changes", f"{root}/alerts", root)
     found = jobs.stream_alerts_result(spark, f"{root}/alerts").select("rule_id", "db_id", F.unix_micros("triggered_at"), "condition_text")
     assert rows(found) == [(1, 1, int(at(60).timestamp()) * 1_000_000, "cpu_pct > 50.0")]
+
+
+def test_final_rows_leave_the_state():
+    """Of 900 movements on 900 days only those after the cut and the stock before them are kept."""
+    day = 86_400_000_000
+    moves = [{"id": i, "producto_id": 7, "is_inflow": i % 3 == 0, "amount_cents": 100 + i, "_key": 7, "_time": i * day, "_id": i, "_state": None} for i in range(900)]
+    batches = [pa.RecordBatch.from_pylist(moves[at : at + 100]) for at in range(0, 900, 100)]
+    walk = fold.SortedFold(fold.ledger_step, 0, ["id", "producto_id"], jobs.LEDGER_FOLD_OUT + ", version long, late boolean", 890 * day, 1)
+    out = [r for batch in walk(batches) for r in batch.to_pylist()]
+    assert [r["id"] for r in out if r["version"]] == list(range(900))
+    assert [r["_id"] for r in out if r["_state"]] == [*range(890, 900), None]
