@@ -110,7 +110,7 @@ def load_days(spark: SparkSession, data_dir: str, root: str, days: int) -> bool:
     daily = copies.filter("id_venta is not null").groupBy("id_venta", "dia").agg(F.min(sales.preferred_copy()).alias("_copy"))
     so_far = Window.partitionBy("id_venta").orderBy("dia")
     survivors = daily.withColumn("_copy", F.min("_copy").over(so_far)).withColumn("_last", F.lead("dia").over(so_far).isNull())
-    survivors = cut_lineage(survivors.select("_copy.row.*", "dia", "_last"))
+    survivors = cut_lineage(survivors.select(*sales.copied_sale("_copy"), "dia", "_last"))
     values = _silver_values(survivors)
     write_layer(survivors.filter("_last").select(*sales.SALE_COLUMNS), f"{root}/copies/{part}")
     write_layer(_silver_values(survivors.filter("_last")).drop("dia"), f"{root}/silver/{part}")

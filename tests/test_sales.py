@@ -247,3 +247,11 @@ def test_feed_quality_counts_every_record_once(spark, tiny):
     assert all(r.leidas == sum(r[2:]) for r in report)
     survivors = {r.fuente: r.filas for r in jobs.rows_by_source(spark, tiny).collect()}
     assert {r.fuente: r.vigentes for r in report if r.vigentes} == survivors
+
+
+def test_copies_of_a_sale_are_merged_with_every_column_once(spark):
+    from lakeops.operators.sales import SALE_COLUMNS, SALE_TYPES, preferred_copy
+
+    rows = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in SALE_TYPES.items()))
+    fields = rows.select(preferred_copy().alias("copy")).schema["copy"].dataType.fieldNames()
+    assert sorted(["id_venta", *[f for f in fields if not f.startswith("k_")]]) == sorted(SALE_COLUMNS)
