@@ -250,8 +250,6 @@ def test_feed_quality_counts_every_record_once(spark, tiny):
 
 
 def test_copies_of_a_sale_are_merged_with_every_column_once(spark):
-    from lakeops.operators.sales import SALE_COLUMNS, SALE_TYPES, preferred_copy
-
-    rows = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in SALE_TYPES.items()))
-    fields = rows.select(preferred_copy().alias("copy")).schema["copy"].dataType.fieldNames()
-    assert sorted(["id_venta", *[f for f in fields if not f.startswith("k_")]]) == sorted(SALE_COLUMNS)
+    empty = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in sales.SALE_TYPES.items()))
+    fields = empty.select(sales.preferred_copy().alias("copy")).schema["copy"].dataType.fieldNames()
+    assert sorted(["id_venta", *[f for f in fields if not f.startswith("k_")]]) == sorted(sales.SALE_COLUMNS)
