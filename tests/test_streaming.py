@@ -98,6 +98,23 @@ def test_stream_graded_lag_carries_labels(spark):
     assert [r[4] for r in streamed] == ["a", "a", "a", "b", "b"]
 
 
+def test_rows_of_a_folded_stream_are_computed_once(spark):
+    df = counter_rows(spark).select("_batch", "sample_id", "db_id", "capture_time", "deadlocks_cum", F.col("collect_error").isNotNull().alias("failed"), F.unix_micros("capture_time").alias("capture_us"))
+    folder, computed = _folder(spark, "once"), spark.sparkContext.accumulator(0)
+    _write_batches(df, [0, 1, 3], folder)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    schema = df.drop("_batch").schema
+    stream = jobs.source(spark, folder, schema).mapInArrow(counted, schema)
+    fold_args = (fold.health_step, "sample_id", "capture_us", None, ["sample_id", "db_id"])
+    jobs._folded(stream, "db_id", "capture_time", "6 hours", fold_args, "sample_id long, db_id long, deadlocks long", _folder(spark, "once-out"), "graded")
+    assert computed.value == df.where("_batch != 2").count()
+
+
 def test_stream_deadlock_events_once_per_transaction(spark):
     tx = [(b, i, 1, "s", "UPDATE", T0, T0 + dt.timedelta(minutes=i), 1, lt) for b, i, lt in
           [(0, 1, "DEADLOCK"), (0, 2, "SHARED"), (1, 3, "DEADLOCK"), (1, 1, "DEADLOCK"), (2, 4, "DEADLOCK")]]
