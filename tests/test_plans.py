@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lakeops.functions import parse_iso_date
 from lakeops.plans import fleet, sales, workload
 
 
@@ -20,6 +21,13 @@ def test_raw_records_are_parsed_once(spark, tiny):
     assert not any("from_json" in f or "from_xml" in f for f in filters)
 
 
+def test_dates_are_cast_without_a_formatter(spark):
+    texts = ["2024-02-29", "2025-02-30", "2025-01-01T10:00", "2025-01-01 x", "2025-01-01x", " 2025-01-01", "0001-01-01", "", None]
+    dates = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_iso_date("t").cast("string"))
+    assert "gettimestamp" not in plan(dates)
+    assert [d for _, d in sorted(dates.collect())] == ["2024-02-29", None, "2025-01-01", "2025-01-01", None, None, "0001-01-01", None, None]
+
+
 def test_dedup_combines_before_the_shuffle(spark, tiny):
     text = plan(sales.dedup_sales(spark, tiny))
     assert "partial_min" in text
