@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now, mark = written(clean.distinct(), "links"), None
     while True:
         sums = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if tuple(sums) == mark:
+        if tuple(sums) == mark or not sums[0]:
             break
         mark = tuple(sums)
         now = written(_stars(now), "links")

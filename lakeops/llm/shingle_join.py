@@ -13,15 +13,18 @@ difference of their sets, which for linked documents is at most a ninth of both
   that have fewer of them than shared keys are certain. Only documents with more (large groups of near copies)
   are compared in families, block by block, a comparison being one XOR of compact sketches.
 * **Check.** Compact sketches reject most candidates; the others are compared by their whole sets. First each document is
-  checked against its most central candidate, then only candidates whose documents are not yet connected.
+  checked against its most central candidate, then only candidates whose documents are not yet connected. Whole sets are
+  made from a second reading of the texts, of which only those with candidates are hashed and none is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,8 @@ SPARE = 8
 CROWD = 16  # documents under one key whose pairs are listed; beyond that the key is crowded
 BLOCK = 4096  # documents of a family that are compared with as many others in one task
 PLAIN = 64  # sets below this size use every shingle as a segment of its own
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19  # text that a task hashes at once
+MARKS = 1 << 24  # bits that mark the documents with candidates
 BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
@@ -43,21 +47,23 @@ def most_apart(n: np.ndarray | int, m: np.ndarray | int):
     return (n + m) // 9
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, hasher: ShingleHasher) -> list[np.ndarray]:
     """Hashes of the distinct shingles of every text; texts of fewer words have one for all their words."""
-    hasher, out = ShingleHasher(), []
-    texts = [t.lower().translate(BLANKS) for t in texts]
-    for start, end in blocks(np.array([len(t) for t in texts]), BLOCK_BYTES):
-        words, owner = hasher.words(texts[start:end])
-        n_words = np.bincount(owner, minlength=end - start)
-        found = [hasher.shingles(words, owner, SHINGLE)]
-        for n in range(1, SHINGLE):
-            short = n_words[owner] == n
-            found.append(hasher.shingles(words[short], owner[short], n))
-        hashes, owner = (np.concatenate(part) for part in zip(*found, strict=True))
-        order = np.argsort(owner, kind="stable")
-        out += [np.unique(part) for part in np.split(hashes[order], np.cumsum(np.bincount(owner, minlength=end - start))[:-1])]
-    return out
+    words, owner = hasher.words([(t or b"").lower().translate(BLANKS) for t in texts.to_pylist()])
+    n_words = np.bincount(owner, minlength=len(texts))
+    found = [hasher.shingles(words, owner, SHINGLE)]
+    for n in range(1, SHINGLE):
+        short = n_words[owner] == n
+        found.append(hasher.shingles(words[short], owner[short], n))
+    hashes, owner = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.argsort(owner, kind="stable")
+    return [np.unique(part) for part in np.split(hashes[order], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])]
+
+
+def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about BLOCK_BYTES of its second column, so that a task's memory does not grow with its texts."""
+    for start, end in blocks(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), BLOCK_BYTES):
+        yield batch.slice(start, end - start)
 
 
 def search_keys(hashes: np.ndarray) -> tuple[np.ndarray, int]:
@@ -92,16 +98,16 @@ def folded(bits: bytes, size: int) -> bytes:
     return bits
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
-    """Size, keys and sketch of every document. Of equal sets in one task only the first has keys; the
-    others name it in ``same_as``."""
+def sketcher() -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """A function that gives size, keys and sketch of every document of a batch of ids and texts. Of equal sets
+    only the first that it is given has keys; the others name it in ``same_as``."""
+    seen: dict[bytes, int] = {}
+    hasher = ShingleHasher()
 
-    def make():
-        seen: dict[bytes, int] = {}
-
-        def work(batch):
+    def work(batch):
+        for part in text_blocks(batch):
             rows = []
-            for doc_id, hashes in zip(batch.column(0).to_pylist(), shingle_sets([t or b"" for t in batch.column(1).to_pylist()]), strict=True):
+            for doc_id, hashes in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), hasher), strict=True):
                 row = [len(hashes), None, None, None, None]
                 if len(hashes) and doc_id is not None:
                     mark = b"".join(int(x).to_bytes(8, "little") for x in (np.bitwise_xor.reduce(hashes), (hashes * (hashes >> np.uint64(32))).sum()))
@@ -112,13 +118,14 @@ def _sketched(docs: DataFrame) -> DataFrame:
                         row[3:] = keys.view(np.int64), sketch(hashes)
                 rows.append(row)
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))], names)
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "n_shingles", "same_as", "certain", "keys", "sketch"])
+
+    return work
 
-        return work
 
-    names = ["doc_id", "n_shingles", "same_as", "certain", "keys", "sketch"]
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
-    return map_batches(source, make, "doc_id long, n_shingles long, same_as long, certain int, keys array<long>, sketch binary")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
 
 
 def _meetings(batches):
@@ -243,13 +250,38 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(pairs.join(two, "b").join(one, "a").select("a", "b", "set_a", "set_b"), lambda: work, "a long, b long")
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``doc_id`` is not in ``ids``: a row stays if the bit of its id's hash
+    is set. The bits take a few MB however many ids there are, and no row of ``docs`` is shuffled."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    word, at = F.shiftright(bit, 6), (bit % 64).cast("int")
+    marks = ids.select(word.alias("word"), F.expr("1L").alias("one"), at.alias("at")).groupBy("word").agg(F.expr("bit_or(shiftleft(one, at))").alias("bits"))
+    rows = docs.withColumn("word", word).withColumn("at", at)
+    return rows.join(F.broadcast(marks), "word").where("shiftright(bits, at) & 1 = 1").select(docs.columns)
+
+
 def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    def work(batch):
-        hashes = [h.tobytes() for h in shingle_sets([t or b"" for t in batch.column(1).to_pylist()])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["doc_id", "hashes"])
+    """``doc_id`` and ``hashes`` of at least the documents in ``ids``."""
+
+    def make():
+        hasher = ShingleHasher()
+
+        def work(batch):
+            for part in text_blocks(batch):
+                hashes = [h.tobytes() for h in shingle_sets(part.column(1), hasher)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes, pa.binary())], ["doc_id", "hashes"])
 
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
-    return map_batches(source.join(ids, "doc_id", "left_semi"), lambda: work, "doc_id long, hashes binary")
+        return work
+
+    return map_batches(_marked(_texts(docs), ids), make, "doc_id long, hashes binary")
+
+
+def _grouped(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with the groups of both, ``group_a`` and ``group_b``; a document without one is its own."""
+    for end in "ab":
+        names = groups.select(F.col("doc_id").alias(end), F.col("component").alias(f"group_{end}"))
+        pairs = pairs.join(names, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return pairs
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -261,7 +293,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows that share one are one document of the graph, linked by any of their texts. Other columns are
     ignored; an empty table gives an empty result.
     """
-    sets = written(_sketched(docs), "shingle-sketches")
+    sketches = map_batches(_texts(docs), sketcher, "doc_id long, n_shingles long, same_as long, certain int, keys array<long>, sketch binary")
+    sets = written(sketches, "shingle-sketches")
     nodes = sets.where("keys is not null")
     keyed = nodes.select(F.explode("keys").alias("key"), "doc_id")
     met = written(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_meetings, "a long, b long, crowded boolean"), "shared-keys")
@@ -269,15 +302,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = written(_near(_sharing(met, needs), nodes), "near-sketches")
     families = _families(met.where("crowded").select(F.col("a").alias("key"), F.col("b").alias("id")), needs, nodes)
 
-    ids = reduce(DataFrame.union, [near.select("a"), near.select("b"), families.select("doc_id")]).toDF("doc_id").distinct()
+    ids = reduce(DataFrame.union, [near.select("a"), near.select("b"), families.select("doc_id")]).toDF("doc_id")
     whole = written(_whole_sets(docs, ids), "shingle-sets")
     closest = near.groupBy("b").agg(F.min(F.struct("bits", "a")).alias("best")).select("best.a", "b")
     copies = sets.where("same_as is not null").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
     links = written(_linked(closest.unionByName(_compared(families, None)).distinct(), whole).unionByName(copies), "similar-pairs")
     groups = written(connected_components(links).select(F.col("node").alias("doc_id"), "component"), "similar-groups")
 
-    ends = [groups.select(F.col("doc_id").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"]
-    open_ = near.join(ends[0], "a", "left").join(ends[1], "b", "left").where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
-    more = _linked(open_.unionByName(_compared(families, groups)).distinct(), whole)
-    groups = connected_components(links.unionByName(more)).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
-    return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    open_ = _grouped(near, groups).where("group_a != group_b").select("a", "b")
+    more = _grouped(_linked(open_.unionByName(_compared(families, groups)).distinct(), whole), groups)
+    merged = connected_components(more.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    found = sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    found = found.join(merged.select(F.col("node").alias("component"), F.col("component").alias("low")), "component", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("low", "component").alias("component_id"))

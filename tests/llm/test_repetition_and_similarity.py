@@ -7,6 +7,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeops.llm import periodic_runs, shingle_join, spelling
@@ -94,6 +95,27 @@ def test_similar_documents_of_an_empty_table(spark):
     assert shingle_join.similar_documents(documents(spark, []).limit(0)).count() == 0
 
 
+def test_sketching_a_large_batch_takes_little_memory():
+    text = made_up(3, 600).encode()  # made up for this test
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array([b"%d " % i + text for i in range(4000)])], ["doc_id", "text"])
+    work = shingle_join.sketcher()
+    tracemalloc.start()
+    try:
+        sizes = [n for part in work(batch) for n in part["n_shingles"].to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == 4000 and min(sizes) > 500
+
+
+def test_marks_keep_every_listed_document(spark, monkeypatch):
+    docs, ids = spark.range(-500, 3000).toDF("doc_id"), spark.range(-500, 3000, 7).toDF("doc_id")
+    kept = {r.doc_id for r in shingle_join._marked(docs, ids).collect()}
+    assert kept >= set(range(-500, 3000, 7)) and len(kept) < 520
+    monkeypatch.setattr(shingle_join, "MARKS", 64)
+    assert shingle_join._marked(docs, ids).count() == 3500
+
+
 def test_sketches_never_exceed_the_difference():
     rng = np.random.default_rng(2)
     for n in (1, 15, 16, 63, 500):
